@@ -35,7 +35,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -47,8 +47,13 @@ def _norm(v, digits: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, "" if x is None else (str(type(x)), x)) for x in row)
+def _key(row, digits: int = 4):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = float(f"{x:.{digits}g}")
+        out.append((x is None, "" if x is None else (str(type(x)), x)))
+    return tuple(out)
 
 
 def rows_of_spark(df, digits: int):

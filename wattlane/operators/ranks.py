@@ -69,3 +69,56 @@ def peak_offset(ranked: DataFrame, site: str, hour: str, rank: str, target_hour:
     best = means.groupBy(site).agg(F.max_by(hour, F.struct(F.col("_m"), -F.col(hour))).alias("peak_hour"))
     return best.select(site, F.col("peak_hour").cast("int"),
                        (F.col("peak_hour") - target_hour).cast("int").alias("offset"))
+
+
+def value_positions(df: DataFrame, part, value: str, n_slices: int = 256) -> DataFrame:
+    """Distinct values per group with their count ``_c`` and 0-based start position ``_start``.
+
+    Groups of any size are handled by slicing the value range at approximate
+    quantiles, as in :func:`average_rank_large`; also returns ``_n``, the
+    group's number of non-null values.
+    """
+    part = list(part)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*part, value).agg(F.count(F.lit(1)).alias("_c"))
+    probs = [i / n_slices for i in range(1, n_slices)]
+    cuts = counts.groupBy(*part).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"),
+                                     F.sum("_c").alias("_n"))
+    sliced = (counts.join(cuts, part)
+              .withColumn("_s", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
+              .drop("_cuts"))
+    within = Window.partitionBy(*part, "_s").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = sliced.withColumn("_below_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
+    totals = sliced.groupBy(*part, "_s").agg(F.sum("_c").alias("_t"))
+    tw = Window.partitionBy(*part).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_off", F.coalesce(F.sum("_t").over(tw), F.lit(0)))
+    return (sliced.join(totals.select(*part, "_s", "_off"), part + ["_s"])
+            .select(*part, value, "_c", "_n", (F.col("_off") + F.col("_below_in")).alias("_start")))
+
+
+def exact_quantiles(df: DataFrame, part, value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group by linear interpolation at position p(n - 1).
+
+    ``probs`` maps output column names to probabilities. Order statistics are
+    located among the distinct values' start positions (see
+    :func:`value_positions`), so no group is sorted whole in one task.
+    Returns the group keys, ``n`` and one column per probability.
+    """
+    part = list(part)
+    pos = value_positions(df, part, value)
+    groups = pos.select(*part, "_n").distinct()
+    targets = []
+    for name, p in probs.items():
+        k = F.lit(p) * (F.col("_n") - 1)
+        targets.append(groups.select(*part, F.lit(name).alias("_q"), F.floor(k).cast("bigint").alias("_k"),
+                                     (k - F.floor(k)).alias("_frac"), "_n"))
+    t = targets[0]
+    for x in targets[1:]:
+        t = t.unionByName(x)
+    t = t.withColumn("_k2", F.least(F.col("_k") + 1, F.col("_n") - 1))
+    p1 = pos.select(*part, F.col(value).alias("_v1"), F.col("_start").alias("_s1"), F.col("_c").alias("_c1"))
+    lo = t.join(p1, part).where((F.col("_s1") <= F.col("_k")) & (F.col("_k") < F.col("_s1") + F.col("_c1")))
+    p2 = pos.select(*part, F.col(value).alias("_v2"), F.col("_start").alias("_s2"), F.col("_c").alias("_c2"))
+    both = lo.join(p2, part).where((F.col("_s2") <= F.col("_k2")) & (F.col("_k2") < F.col("_s2") + F.col("_c2")))
+    q = both.select(*part, "_n", "_q", (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias("_val"))
+    wide = q.groupBy(*part, "_n").pivot("_q", list(probs)).agg(F.first("_val"))
+    return wide.withColumnRenamed("_n", "n")

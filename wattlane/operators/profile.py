@@ -37,3 +37,71 @@ def resample(df: DataFrame, group_keys, bucket: str, value: str, unit: str = "da
 
 def hourly_or_daily_bucket(ts: str, unit: str) -> Column:
     return truncate_ts(unit, ts)
+
+
+def missing_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Null count and share per column (3 decimals, half to even); only columns with nulls."""
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
+    wide = df.agg(*aggs)
+    long = wide.unpivot(["_rows"], df.columns, "column_name", "n_null")
+    return long.where(F.col("n_null") > 0).select(
+        F.lit(table_name).alias("table_name"), "column_name", F.col("n_null").cast("bigint"),
+        F.col("_rows").cast("bigint").alias("n_rows"),
+        F.bround(100.0 * F.col("n_null") / F.col("_rows"), 3).alias("pct_null"))
+
+
+def category_share(df: DataFrame, col: str) -> DataFrame:
+    """Rows and share per non-null value; shares sum to 1."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+    total = Window.partitionBy()
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(total))
+
+
+def box_stats(df: DataFrame, part, value: str) -> DataFrame:
+    """Quartiles (linear interpolation), whiskers within 1.5 IQR and outlier counts per group."""
+    from wattlane.operators.ranks import exact_quantiles
+    part = list(part)
+    q = exact_quantiles(df, part, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    j = df.where(F.col(value).isNotNull()).join(q, part)
+    lo = F.col("q1") - 1.5 * F.col("iqr")
+    hi = F.col("q3") + 1.5 * F.col("iqr")
+    wh = j.groupBy(*part).agg(
+        F.min(F.when(F.col(value) >= lo, F.col(value))).cast("double").alias("whisker_low"),
+        F.max(F.when(F.col(value) <= hi, F.col(value))).cast("double").alias("whisker_high"))
+    j2 = j.join(wh, part)
+    outl = j2.groupBy(*part).agg(F.count_if((F.col(value) < F.col("whisker_low"))
+                                            | (F.col(value) > F.col("whisker_high"))).alias("n_outliers"))
+    return q.join(wh, part).join(outl, part).select(
+        *part, F.col("q1").cast("double"), F.col("median").cast("double"), F.col("q3").cast("double"),
+        "whisker_low", "whisker_high", F.col("n_outliers").cast("bigint"))
+
+
+def equal_width_bins(value: str, lo: str, hi: str, k: str) -> Column:
+    """Bin index of ``value`` among ``k`` equal bins over [lo, hi]; the last bin is closed."""
+    width = (F.col(hi) - F.col(lo))
+    raw = F.floor((F.col(value) - F.col(lo)) * F.col(k) / width)
+    return F.when(width == 0, F.lit(0)).otherwise(F.least(raw, F.col(k) - 1)).cast("int")
+
+
+def histogram(df: DataFrame, value: str, max_bins: int = 50) -> DataFrame:
+    """Equal-width histogram with a Freedman-Diaconis bin count (at most ``max_bins``)."""
+    from wattlane.operators.ranks import exact_quantiles
+    x = df.where(F.col(value).isNotNull()).select(value)
+    q = exact_quantiles(x.withColumn("_g", F.lit(0)), ["_g"], value, {"_q1": 0.25, "_q3": 0.75})
+    bounds = x.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")).withColumn("_g", F.lit(0))
+    b = bounds.join(q, "_g")
+    h = 2 * (F.col("_q3") - F.col("_q1")) * F.pow(F.col("n").cast("double"), -1.0 / 3)
+    span = F.col("_hi") - F.col("_lo")
+    k = F.when((h == 0) | (span == 0), F.lit(1)).otherwise(
+        F.greatest(F.lit(1), F.least(F.lit(max_bins), F.ceil(span / h)))).cast("int")
+    b = b.withColumn("_k", k)
+    binned = x.crossJoin(F.broadcast(b.select("_lo", "_hi", "_k"))).withColumn(
+        "bin", equal_width_bins(value, "_lo", "_hi", "_k"))
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n_rows"))
+    grid = b.select("_lo", "_hi", "_k", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("bin"))
+    w = (F.col("_hi") - F.col("_lo")) / F.col("_k")
+    return grid.join(counts, "bin", "left").select(
+        F.col("bin").cast("int"), (F.col("_lo") + F.col("bin") * w).alias("lower"),
+        (F.col("_lo") + (F.col("bin") + 1) * w).alias("upper"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))

@@ -185,6 +185,12 @@ def series_coverage(spark, data_dir):
 _INT_TYPES = [("tinyint", 1, -128, 127), ("smallint", 2, -32768, 32767),
               ("int", 4, -2147483648, 2147483647), ("bigint", 8, -9223372036854775808, 9223372036854775807)]
 _FLOAT_MAX = 3.4028234663852886e38
+# Storage width in bytes of each numeric type.
+_WIDTHS = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8, "float": 4, "double": 8}
+
+
+def _width(data_type) -> int:
+    return _WIDTHS[data_type.simpleString()]
 
 
 def narrow_types(spark, data_dir):
@@ -199,7 +205,7 @@ def narrow_types(spark, data_dir):
         for f in numeric:
             lo, hi = F.col(f"{f.name}__lo"), F.col(f"{f.name}__hi")
             old = f.dataType.simpleString()
-            old_w = f.dataType.defaultSize()
+            old_w = _width(f.dataType)
             if isinstance(f.dataType, T.IntegralType):
                 choice = F.lit(old)
                 width = F.lit(old_w)
@@ -372,7 +378,7 @@ def _narrow_sql() -> str:
         for f in SCHEMAS[t].fields:
             if not isinstance(f.dataType, T.NumericType):
                 continue
-            old, ow = f.dataType.simpleString(), f.dataType.defaultSize()
+            old, ow = f.dataType.simpleString(), _width(f.dataType)
             c = f"CAST({f.name} AS DOUBLE)"
             if isinstance(f.dataType, T.IntegralType):
                 cases = " ".join(f"WHEN min({c}) > {tmin} AND max({c}) < {tmax} THEN '{n}'" for n, w, tmin, tmax in _INT_TYPES if w <= ow)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """The folder jobs write their outputs, logs and lineage cuts below.
+
+    This is ``spark.checkpoint.dir``. Only a local-mode session, where every
+    task runs in one process on one machine, may fall back to a fresh
+    temporary folder when it is unset; on a cluster it must be configured.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wattlane-work-"))
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
     try:
@@ -82,7 +98,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, run-unique folder below the shared checkpoint root."""
-    root = checkpoint_root(spark)
+    root = work_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return "/".join([root, "wattlane", *parts, uuid.uuid4().hex])
+
+
+def named_path(spark: SparkSession, *parts: str) -> str:
+    """A stable folder below the shared checkpoint root, the same on every run."""
+    return "/".join([work_root(spark), "wattlane", *parts])

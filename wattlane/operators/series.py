@@ -49,7 +49,7 @@ def ordered_head(df: DataFrame, order_cols, n: int) -> DataFrame:
 
 def _uniform_hash(key_cols, seed: int):
     """A 63-bit non-negative hash of the key columns and the seed."""
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def sample_rows(df: DataFrame, key_cols, n: int, seed: int = 0, n_buckets: int = 4096) -> DataFrame:

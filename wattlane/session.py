@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -107,3 +108,13 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 def named_path(spark: SparkSession, *parts: str) -> str:
     """A stable folder below the shared checkpoint root, the same on every run."""
     return "/".join([work_root(spark), "wattlane", *parts])
+
+
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A stable folder below the shared checkpoint root for outputs derived from ``data_dir``.
+
+    Outputs of different input folders never share a folder; reruns on the
+    same input land in the same place.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return named_path(spark, *parts, tag)

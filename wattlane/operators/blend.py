@@ -11,7 +11,6 @@ repeated per candidate.
 
 from __future__ import annotations
 
-import math
 import random
 from dataclasses import dataclass
 
@@ -179,6 +178,3 @@ def log_bins(df: DataFrame, value: str, lo: float, hi: float, n_bins: int) -> Co
     raw = F.floor((F.col(value) - F.lit(lo)) * F.lit(n_bins) / F.lit(hi - lo))
     return F.least(F.greatest(raw, F.lit(0)), F.lit(n_bins - 1)).cast("int")
 
-
-def is_finite(x: float | None) -> bool:
-    return x is not None and math.isfinite(x)

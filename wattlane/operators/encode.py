@@ -1,7 +1,8 @@
 """Categorical codes and category frequency order.
 
 The distinct values of a category column are few; ranking them needs one
-small window over the distinct set, never over the rows.
+small window over the distinct set, never over the rows. The windows below
+have no partition key on purpose: they order the distinct values only.
 """
 
 from __future__ import annotations

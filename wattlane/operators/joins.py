@@ -36,9 +36,9 @@ def join_weather(rows: DataFrame, weather_view: DataFrame, measures=P.WEATHER_ME
 def building_age(buildings: DataFrame) -> DataFrame:
     """Age relative to the newest building (+1) and construction year minus 1900."""
     b = fill_constant(buildings)
-    newest = b.agg(F.max("year_built").alias("_max"))
-    return b.crossJoin(F.broadcast(newest)).select(
-        "building_id", (F.col("_max") - F.col("year_built") + 1).cast("int").alias("age"),
+    newest = b.agg(F.max("year_built")).first()[0]
+    return b.select(
+        "building_id", (F.lit(newest) - F.col("year_built") + 1).cast("int").alias("age"),
         (F.col("year_built") - 1900).cast("int").alias("year_built_1900"))
 
 

@@ -6,6 +6,8 @@ null values; null group keys are kept or dropped explicitly per operator.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ def resample(df: DataFrame, group_keys, bucket: str, value: str, unit: str = "da
     ``bucket`` names the bucket column; it is taken from ``df`` when present
     (a DATE or truncated timestamp), else built as ``bucket_expr``. Every
     bucket from a group's first to its last appears; buckets without rows get
-    a null mean (and a null count, when ``count_rows``). The span grid is
-    built per group with ``sequence``, so it grows with the groups' spans, not
-    with the rows.
+    a null mean (and a null count, when ``count_rows``). Each aggregated
+    bucket emits itself and the empty buckets up to the group's next one
+    (found with ``lead`` over the small aggregated table), so the aggregate
+    is computed once and no grid is joined back.
     """
     keys = list(group_keys)
     src = df if bucket_expr is None else df.withColumn(bucket, bucket_expr)
@@ -29,10 +32,17 @@ def resample(df: DataFrame, group_keys, bucket: str, value: str, unit: str = "da
     if count_rows:
         aggs.append(F.count(F.lit(1)).alias("n_rows"))
     agg = src.groupBy(*keys, bucket).agg(*aggs)
+    values = [a for a in ["mean_reading", "n_rows"] if a in agg.columns]
+    types = {f.name: f.dataType for f in agg.schema.fields}
     step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    spans = agg.groupBy(*keys).agg(F.min(bucket).alias("_lo"), F.max(bucket).alias("_hi"))
-    grid = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias(bucket))
-    return grid.join(agg, keys + [bucket], "left")
+    b = F.col(bucket)
+    nxt = F.lead(bucket).over(Window.partitionBy(*keys).orderBy(bucket))
+    agg = agg.withColumn("_next", nxt)
+    between = F.filter(F.sequence(b, F.coalesce(F.col("_next"), b), step), lambda x: (x > b) & (x < F.col("_next")))
+    own = F.array(F.struct(b.alias(bucket), *[F.col(v).alias(v) for v in values]))
+    empty = F.transform(between, lambda x: F.struct(x.alias(bucket),
+                                                    *[F.lit(None).cast(types[v]).alias(v) for v in values]))
+    return agg.select(*keys, F.inline(F.concat(own, empty)))
 
 
 def hourly_or_daily_bucket(ts: str, unit: str) -> Column:
@@ -53,6 +63,7 @@ def missing_profile(df: DataFrame, table_name: str) -> DataFrame:
 def category_share(df: DataFrame, col: str) -> DataFrame:
     """Rows and share per non-null value; shares sum to 1."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+    # One row per distinct value: a single window partition over the grouped counts is small.
     total = Window.partitionBy()
     return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(total))
 
@@ -77,31 +88,30 @@ def box_stats(df: DataFrame, part, value: str) -> DataFrame:
         "whisker_low", "whisker_high", F.col("n_outliers").cast("bigint"))
 
 
-def equal_width_bins(value: str, lo: str, hi: str, k: str) -> Column:
-    """Bin index of ``value`` among ``k`` equal bins over [lo, hi]; the last bin is closed."""
-    width = (F.col(hi) - F.col(lo))
-    raw = F.floor((F.col(value) - F.col(lo)) * F.col(k) / width)
-    return F.when(width == 0, F.lit(0)).otherwise(F.least(raw, F.col(k) - 1)).cast("int")
-
-
 def histogram(df: DataFrame, value: str, max_bins: int = 50) -> DataFrame:
-    """Equal-width histogram with a Freedman-Diaconis bin count (at most ``max_bins``)."""
+    """Equal-width histogram with a Freedman-Diaconis bin count (at most ``max_bins``).
+
+    The bounds, quartiles and bin count are one small aggregate read on the
+    driver; the rows are then binned by a plain expression and counted.
+    """
     from wattlane.operators.ranks import exact_quantiles
+    spark = df.sparkSession
     x = df.where(F.col(value).isNotNull()).select(value)
-    q = exact_quantiles(x.withColumn("_g", F.lit(0)), ["_g"], value, {"_q1": 0.25, "_q3": 0.75})
-    bounds = x.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")).withColumn("_g", F.lit(0))
-    b = bounds.join(q, "_g")
-    h = 2 * (F.col("_q3") - F.col("_q1")) * F.pow(F.col("n").cast("double"), -1.0 / 3)
-    span = F.col("_hi") - F.col("_lo")
-    k = F.when((h == 0) | (span == 0), F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.least(F.lit(max_bins), F.ceil(span / h)))).cast("int")
-    b = b.withColumn("_k", k)
-    binned = x.crossJoin(F.broadcast(b.select("_lo", "_hi", "_k"))).withColumn(
-        "bin", equal_width_bins(value, "_lo", "_hi", "_k"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n_rows"))
-    grid = b.select("_lo", "_hi", "_k", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("bin"))
-    w = (F.col("_hi") - F.col("_lo")) / F.col("_k")
+    q = exact_quantiles(x.withColumn("_g", F.lit(0)), ["_g"], value, {"_q1": 0.25, "_q3": 0.75}).first()
+    bounds = x.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    schema = "bin int, lower double, upper double, n_rows bigint"
+    if q is None or bounds["lo"] is None:
+        return spark.createDataFrame([], schema)
+    lo, hi, n = float(bounds["lo"]), float(bounds["hi"]), int(q["n"])
+    h = 2 * (q["_q3"] - q["_q1"]) * n ** (-1.0 / 3)
+    span = hi - lo
+    k = 1 if h == 0 or span == 0 else max(1, min(max_bins, math.ceil(span / h)))
+    width = span / k
+    bins = F.lit(0) if span == 0 else F.least(F.floor((F.col(value) - F.lit(lo)) * F.lit(k) / F.lit(span)),
+                                              F.lit(k - 1))
+    counts = x.groupBy(bins.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n_rows"))
+    grid = spark.range(k).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
-        F.col("bin").cast("int"), (F.col("_lo") + F.col("bin") * w).alias("lower"),
-        (F.col("_lo") + (F.col("bin") + 1) * w).alias("upper"),
+        "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
+        (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))

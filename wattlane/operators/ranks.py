@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlane.session import cut_lineage
+
 
 def average_rank(df: DataFrame, part, value: str, out: str = "rank") -> DataFrame:
     """Ascending rank of ``value`` within ``part``; ties share their mean rank, nulls stay null.
@@ -22,27 +24,13 @@ def average_rank_large(df: DataFrame, part, value: str, out: str = "rank",
                        n_slices: int = 256) -> DataFrame:
     """Exact average ranks for groups of any size, without one task per group.
 
-    Distinct values are counted per group (a combining aggregate). Each
-    group's value range is cut at approximate quantiles into slices; ranks
-    are accumulated within a slice by a window over (group, slice) and across
-    slices by a small per-group running sum over slice totals. The result is
-    joined back on (group, value). Nulls get a null rank.
+    Ranks come from :func:`value_positions` (distinct values with their
+    start position) and are joined back on (group, value): a value spanning
+    positions s .. s + c - 1 gets rank s + (c + 1) / 2. Nulls get a null rank.
     """
     part = list(part)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*part, value).agg(F.count(F.lit(1)).alias("_c"))
-    probs = [i / n_slices for i in range(1, n_slices)]
-    cuts = counts.groupBy(*part).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"))
-    sliced = (counts.join(cuts, part)
-              .withColumn("_s", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
-              .drop("_cuts"))
-    within = Window.partitionBy(*part, "_s").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    sliced = sliced.withColumn("_below_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
-    totals = sliced.groupBy(*part, "_s").agg(F.sum("_c").alias("_t"))
-    tw = Window.partitionBy(*part).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_off", F.coalesce(F.sum("_t").over(tw), F.lit(0)))
-    ranked = (sliced.join(totals.select(*part, "_s", "_off"), part + ["_s"])
-              .select(*part, value,
-                      (F.col("_off") + F.col("_below_in") + (F.col("_c") + 1) / 2.0).alias(out)))
+    pos = value_positions(df, part, value, n_slices)
+    ranked = pos.select(*part, value, (F.col("_start") + (F.col("_c") + 1) / 2.0).alias(out))
     return df.join(ranked, part + [value], "left")
 
 
@@ -72,26 +60,32 @@ def peak_offset(ranked: DataFrame, site: str, hour: str, rank: str, target_hour:
 
 
 def value_positions(df: DataFrame, part, value: str, n_slices: int = 256) -> DataFrame:
-    """Distinct values per group with their count ``_c`` and 0-based start position ``_start``.
-
-    Groups of any size are handled by slicing the value range at approximate
-    quantiles, as in :func:`average_rank_large`; also returns ``_n``, the
-    group's number of non-null values.
+    """Distinct values per group with their count ``_c``, 0-based start position ``_start``
+    and the group's number of non-null values ``_n``.
+
+    A group can hold a large share of the table, so it is never sorted in
+    one task: its distinct values are cut into ``n_slices`` slices at
+    approximate quantiles (a mergeable aggregate), positions are numbered
+    inside each (group, slice) by a window, and slice offsets come from a
+    running sum over at most ``n_slices`` slice totals per group. The value
+    counts and the sliced table each feed two branches, so each is
+    checkpointed once instead of being recomputed.
     """
     part = list(part)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*part, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(*part, value)
+                         .agg(F.count(F.lit(1)).alias("_c")))
     probs = [i / n_slices for i in range(1, n_slices)]
     cuts = counts.groupBy(*part).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"),
                                      F.sum("_c").alias("_n"))
-    sliced = (counts.join(cuts, part)
-              .withColumn("_s", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
-              .drop("_cuts"))
+    sliced = cut_lineage(counts.join(cuts, part)
+                         .withColumn("_s", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
+                         .drop("_cuts"))
     within = Window.partitionBy(*part, "_s").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    sliced = sliced.withColumn("_below_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
+    ranked = sliced.withColumn("_below_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
     totals = sliced.groupBy(*part, "_s").agg(F.sum("_c").alias("_t"))
     tw = Window.partitionBy(*part).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_off", F.coalesce(F.sum("_t").over(tw), F.lit(0)))
-    return (sliced.join(totals.select(*part, "_s", "_off"), part + ["_s"])
+    return (ranked.join(totals.select(*part, "_s", "_off"), part + ["_s"])
             .select(*part, value, "_c", "_n", (F.col("_off") + F.col("_below_in")).alias("_start")))
 
 
@@ -104,7 +98,7 @@ def exact_quantiles(df: DataFrame, part, value: str, probs: dict[str, float]) ->
     Returns the group keys, ``n`` and one column per probability.
     """
     part = list(part)
-    pos = value_positions(df, part, value)
+    pos = cut_lineage(value_positions(df, part, value))
     groups = pos.select(*part, "_n").distinct()
     targets = []
     for name, p in probs.items():

@@ -42,6 +42,7 @@ def drilldown_mean(spark, data_dir, meter: int = 0, site_id: int = 0, primary_us
     daily = rows.groupBy("building_id", F.to_date("timestamp").alias("day")).agg(
         F.avg("meter_reading").alias("mean_reading"))
     freq = rows.groupBy("building_id").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per building of the segment: ranking them in one window partition is small.
     freq = freq.withColumn("building_rank", F.row_number().over(
         Window.orderBy(F.desc("_n"), "building_id")).cast("int"))
     return daily.join(freq, "building_id").select("building_id", "day", "mean_reading", "building_rank")
@@ -60,14 +61,18 @@ def exclusion_impact(spark, data_dir, meter: int = 2, excluded: int = P.SPIKE_BU
 
 
 def cyclic_profile(spark, data_dir):
-    """Mean reading by hour of day, day of month and month, per meter."""
+    """Mean reading by hour of day, day of month and month, per meter, in one scan.
+
+    Each reading is counted at its three positions; the partial aggregation
+    collapses them before the shuffle.
+    """
     r = tables.readings(spark, data_dir).where(F.col("meter_reading").isNotNull())
-    outs = []
-    for name, fn in (("hour", F.hour), ("dayofmonth", F.dayofmonth), ("month", F.month)):
-        outs.append(r.groupBy("meter", fn("timestamp").cast("int").alias("position"))
-                    .agg(F.avg("meter_reading").alias("mean_reading"), F.count(F.lit(1)).alias("n_readings"))
-                    .select("meter", F.lit(name).alias("resolution"), "position", "mean_reading", "n_readings"))
-    return outs[0].unionByName(outs[1]).unionByName(outs[2])
+    t = F.col("timestamp")
+    pos = F.array(*[F.struct(F.lit(name).alias("resolution"), fn(t).cast("int").alias("position"))
+                    for name, fn in (("hour", F.hour), ("dayofmonth", F.dayofmonth), ("month", F.month))])
+    long = r.select("meter", "meter_reading", F.inline(pos))
+    return (long.groupBy("meter", "resolution", "position")
+            .agg(F.avg("meter_reading").alias("mean_reading"), F.count(F.lit(1)).alias("n_readings")))
 
 
 def group_mean(spark, data_dir):

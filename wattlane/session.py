@@ -118,3 +118,17 @@ def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return named_path(spark, *parts, tag)
+
+
+def cut_lineage(df):
+    """Materialize ``df`` with a reliable checkpoint below the shared checkpoint folder.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    that it is computed once and later stages read it back instead of
+    recomputing it; a lost executor then re-reads the checkpoint files.
+    """
+    spark = df.sparkSession
+    root = work_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _neighbours(df: DataFrame, part, order: str, cols):
-    """Add, per column, the previous/next observed value and position, and the partition size."""
+def _neighbours(df: DataFrame, part, order: str, cols, with_size: bool = False):
+    """Add, per column, the previous/next observed value and position (and the partition size)."""
     wf = Window.partitionBy(*part).orderBy(F.col(order).asc())
     wb = Window.partitionBy(*part).orderBy(F.col(order).desc())
     run_f = wf.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run_b = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = df.withColumn("_i", F.row_number().over(wf))
-    df = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+    if with_size:
+        df = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*part)))
     new = {}
     for c in cols:
         pos = F.when(F.col(c).isNotNull(), F.col("_i"))
@@ -54,7 +55,7 @@ def _run_length(c: str):
 
 def _drop_helpers(df: DataFrame, cols) -> DataFrame:
     helpers = ["_i", "_n"] + [f"_{k}_{c}" for c in cols for k in ("pv", "pp", "nv", "np")]
-    return df.drop(*helpers)
+    return df.drop(*[h for h in helpers if h in df.columns])
 
 
 def interpolate(df: DataFrame, part, order: str, cols, mode: str = "both") -> DataFrame:
@@ -77,7 +78,7 @@ def fill_short_gaps(df: DataFrame, part, order: str, cols, max_len: int = 2) ->
     stays null because forward interpolation has nothing before it.
     """
     cols = list(cols)
-    n = _neighbours(df, part, order, cols)
+    n = _neighbours(df, part, order, cols, with_size=True)
     n = n.withColumns({c: F.when(F.col(c).isNull() & (_run_length(c) <= max_len),
                                  _interp_expr(c, "forward")).otherwise(F.col(c)) for c in cols})
     return _drop_helpers(n, cols)

@@ -59,6 +59,24 @@ def peak_offset(ranked: DataFrame, site: str, hour: str, rank: str, target_hour:
                        (F.col("peak_hour") - target_hour).cast("int").alias("offset"))
 
 
+def with_count_below(df: DataFrame, sorted_cuts: str, value: str, n_cuts: int, out: str) -> DataFrame:
+    """Add ``out``: how many elements of the ascending array ``sorted_cuts`` are below ``value``.
+
+    A binary search with one plain comparison per halving step, each step its
+    own column so the expression stays small and inside generated code.
+    """
+    step = 1
+    while step * 2 <= n_cuts:
+        step *= 2
+    df = df.withColumn(out, F.lit(0))
+    while step >= 1:
+        cand = F.col(out) + F.lit(step)
+        hit = F.coalesce(F.try_element_at(F.col(sorted_cuts), cand) < F.col(value), F.lit(False))
+        df = df.withColumn(out, F.when(hit, cand).otherwise(F.col(out)))
+        step //= 2
+    return df
+
+
 def value_positions(df: DataFrame, part, value: str, n_slices: int = 256) -> DataFrame:
     """Distinct values per group with their count ``_c``, 0-based start position ``_start``
     and the group's number of non-null values ``_n``.
@@ -75,10 +93,10 @@ def value_positions(df: DataFrame, part, value: str, n_slices: int = 256) -> Dat
     counts = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(*part, value)
                          .agg(F.count(F.lit(1)).alias("_c")))
     probs = [i / n_slices for i in range(1, n_slices)]
-    cuts = counts.groupBy(*part).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"),
+    # Slices only need rough balance: a sketch with relative error 1/(8 n_slices) suffices.
+    cuts = counts.groupBy(*part).agg(F.percentile_approx(value, probs, 8 * n_slices).alias("_cuts"),
                                      F.sum("_c").alias("_n"))
-    sliced = cut_lineage(counts.join(cuts, part)
-                         .withColumn("_s", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
+    sliced = cut_lineage(with_count_below(counts.join(cuts, part), "_cuts", value, n_slices - 1, "_s")
                          .drop("_cuts"))
     within = Window.partitionBy(*part, "_s").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = sliced.withColumn("_below_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))

@@ -17,22 +17,23 @@ def rolling_stats(long_df: DataFrame, part, order: str, value: str = "value",
     Input is long (part..., order, value); output has one row per input row
     and window size with ``mean_value``, ``max_value``, ``min_value`` and
     ``std_value``, each then filled per (part, window) by interpolation in
-    ``both`` mode.
+    ``both`` mode. All window sizes are computed side by side in one sorted
+    pass per partition and interpolated in the same partitioning; rows are
+    split by window size only at the end.
     """
     base = Window.partitionBy(*part).orderBy(order)
-    frames = []
+    x = F.col(value)
+    cols = {}
     for n in windows:
         fw = base.rowsBetween(1 - n, 0)
-        x = F.col(value)
-        frames.append(long_df.select(
-            *part, order, F.lit(n).cast("int").alias("window"),
-            F.avg(x).over(fw).alias("mean_value"), F.max(x).over(fw).alias("max_value"),
-            F.min(x).over(fw).alias("min_value"), F.stddev_samp(x).over(fw).alias("std_value")))
-    stacked = frames[0]
-    for f in frames[1:]:
-        stacked = stacked.unionByName(f)
-    return interpolate(stacked, list(part) + ["window"], order,
-                       ["mean_value", "max_value", "min_value", "std_value"], mode="both")
+        cols.update({f"_mean{n}": F.avg(x).over(fw), f"_max{n}": F.max(x).over(fw),
+                     f"_min{n}": F.min(x).over(fw), f"_std{n}": F.stddev_samp(x).over(fw)})
+    wide = long_df.select(*part, order, *[c.alias(k) for k, c in cols.items()])
+    filled = interpolate(wide, list(part), order, list(cols), mode="both")
+    per_window = F.array(*[F.struct(F.lit(n).cast("int").alias("window"),
+                                    *[F.col(f"_{s}{n}").alias(f"{s}_value") for s in STATS])
+                           for n in windows])
+    return filled.select(*part, order, F.inline(per_window))
 
 
 def context_means(long_df: DataFrame, part, order: str, value: str = "value", span: int = 24) -> DataFrame:

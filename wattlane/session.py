@@ -121,14 +121,15 @@ def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialize ``df`` with a reliable checkpoint below the shared checkpoint folder.
+    """Write ``df`` once as a Parquet stage table below the shared work folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan, so
-    that it is computed once and later stages read it back instead of
-    recomputing it; a lost executor then re-reads the checkpoint files.
+    that it is computed once and later stages read the stored files instead
+    of recomputing it; a lost executor re-reads the files. (A reliable
+    ``checkpoint()`` would compute the plan twice: once for the action and
+    once to write the checkpoint.)
     """
     spark = df.sparkSession
-    root = work_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, "stages")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

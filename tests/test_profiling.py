@@ -26,3 +26,18 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_reference_sql(spark, data_dir, duck_con, fn, sql):
     assert_same(fn(spark, data_dir), duck_con, sql)
+
+
+def test_sliced_positions_equal_unsliced(spark, data_dir):
+    from pyspark.sql import functions as F
+    from wattlane.operators import ranks
+    from wattlane.sources import tables
+    y = tables.readings(spark, data_dir).select("meter", F.round("meter_reading", 1).alias("v"))
+    whole = ranks.value_positions(y, ["meter"], "v")
+    sliced = ranks.value_positions(y, ["meter"], "v", slice_rows=50)
+    assert whole.count() == sliced.count()
+    assert whole.exceptAll(sliced).count() == 0
+    q = ranks.exact_quantiles(y, ["meter"], "v", {"m": 0.5}).collect()
+    got = {r.meter: r.m for r in q}
+    rows = y.where(F.col("v").isNotNull()).groupBy("meter").agg(F.median("v").alias("m")).collect()
+    assert {r.meter: round(r.m, 9) for r in rows} == {k: round(v, 9) for k, v in got.items()}

@@ -107,3 +107,14 @@ def test_score_sequences_query(spark, data_dir, duck_con):
     n = duck_con.sql("SELECT count(*) FROM submission_template").fetchall()[0][0]
     rows = out.collect()
     assert len(rows) == n and all(r.meter_reading >= 0 for r in rows)
+
+
+def test_sample_rows_refines_the_edge_bucket(spark, data_dir):
+    from wattlane.operators import series
+    from wattlane.sources import tables
+    view = series.series_view(tables.readings(spark, data_dir))
+    keys = ["building_id", "meter", "timestamp"]
+    fine = series.sample_rows(view, keys, 777, seed=3, n_buckets=16, edge_rows=10)
+    coarse = series.sample_rows(view, keys, 777, seed=3)
+    assert fine.count() == 777
+    assert fine.exceptAll(coarse).count() == 0

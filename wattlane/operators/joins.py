@@ -13,6 +13,26 @@ from pyspark.sql import functions as F
 
 from wattlane import presets as P
 from wattlane.functions.scalar import log1p_safe
+from wattlane.session import cut_lineage
+
+# A fixed-size side (site weather, the repaired weather panel) is broadcast up to this size.
+BROADCAST_LIMIT_BYTES = 256 << 20
+_WIDTHS = {"string": 32, "boolean": 1, "date": 4, "int": 4, "tinyint": 1, "smallint": 2}
+
+
+def bounded_side(small: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES, store: bool = True) -> DataFrame:
+    """A join side that is broadcast when its measured size is under ``limit_bytes``.
+
+    The side is stored once as a stage table (unless ``store`` is false,
+    for a side that is already a stored table), its rows are counted and
+    its size estimated from the column widths. Under the limit the join is
+    hinted to broadcast it, so the large side is never shuffled for it;
+    over the limit the hint is left out and Spark shuffles both sides.
+    """
+    side = cut_lineage(small) if store else small
+    n = side.count()
+    width = sum(_WIDTHS.get(f.dataType.simpleString(), 8) for f in side.schema.fields)
+    return F.broadcast(side) if n * width <= limit_bytes else side
 
 
 def fill_constant(buildings: DataFrame, year: int = P.DEFAULT_YEAR_BUILT) -> DataFrame:
@@ -28,8 +48,12 @@ def join_buildings(readings: DataFrame, buildings: DataFrame) -> DataFrame:
 
 def join_weather(rows: DataFrame, weather_view: DataFrame, measures=P.WEATHER_MEASURES,
                  ts: str = "timestamp") -> DataFrame:
-    """Left join on site and the exact same hour; no clock shift, no nearest match."""
-    w = weather_view.withColumnRenamed("ts", ts)
+    """Left join on site and the exact same hour; no clock shift, no nearest match.
+
+    The weather view has one row per site and hour whatever the number of
+    readings, so it is broadcast after a size check.
+    """
+    w = bounded_side(weather_view.withColumnRenamed("ts", ts))
     return rows.join(w, ["site_id", ts], "left").select(*rows.columns, *measures)
 
 

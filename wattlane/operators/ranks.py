@@ -21,7 +21,7 @@ def average_rank(df: DataFrame, part, value: str, out: str = "rank") -> DataFram
 
 
 def average_rank_large(df: DataFrame, part, value: str, out: str = "rank",
-                       n_slices: int = 256) -> DataFrame:
+                       slice_rows: int = 1_000_000) -> DataFrame:
     """Exact average ranks for groups of any size, without one task per group.
 
     Ranks come from :func:`value_positions` (distinct values with their
@@ -29,7 +29,7 @@ def average_rank_large(df: DataFrame, part, value: str, out: str = "rank",
     positions s .. s + c - 1 gets rank s + (c + 1) / 2. Nulls get a null rank.
     """
     part = list(part)
-    pos = value_positions(df, part, value, n_slices)
+    pos = value_positions(df, part, value, slice_rows)
     ranked = pos.select(*part, value, (F.col("_start") + (F.col("_c") + 1) / 2.0).alias(out))
     return df.join(ranked, part + [value], "left")
 
@@ -77,27 +77,36 @@ def with_count_below(df: DataFrame, sorted_cuts: str, value: str, n_cuts: int, o
     return df
 
 
-def value_positions(df: DataFrame, part, value: str, n_slices: int = 256) -> DataFrame:
+def value_positions(df: DataFrame, part, value: str, slice_rows: int = 1_000_000,
+                    max_slices: int = 4096) -> DataFrame:
     """Distinct values per group with their count ``_c``, 0-based start position ``_start``
     and the group's number of non-null values ``_n``.
 
     A group can hold a large share of the table, so it is never sorted in
-    one task: its distinct values are cut into ``n_slices`` slices at
+    one task: when the largest group has more than ``slice_rows`` distinct
+    values, every group's distinct values are cut into slices at
     approximate quantiles (a mergeable aggregate), positions are numbered
     inside each (group, slice) by a window, and slice offsets come from a
-    running sum over at most ``n_slices`` slice totals per group. The value
-    counts and the sliced table each feed two branches, so each is
-    checkpointed once instead of being recomputed.
+    running sum over the slice totals of each group. The slice count is
+    chosen so that a slice holds about ``slice_rows`` distinct values. The
+    value counts and the sliced table each feed two branches, so each is
+    stored once as a stage table instead of being recomputed.
     """
     part = list(part)
     counts = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(*part, value)
                          .agg(F.count(F.lit(1)).alias("_c")))
-    probs = [i / n_slices for i in range(1, n_slices)]
-    # Slices only need rough balance: a sketch with relative error 1/(8 n_slices) suffices.
-    cuts = counts.groupBy(*part).agg(F.percentile_approx(value, probs, 8 * n_slices).alias("_cuts"),
-                                     F.sum("_c").alias("_n"))
-    sliced = cut_lineage(with_count_below(counts.join(cuts, part), "_cuts", value, n_slices - 1, "_s")
-                         .drop("_cuts"))
+    widest = counts.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+    n_slices = min(max_slices, max(1, -(-widest // slice_rows)))
+    if n_slices == 1:
+        sizes = counts.groupBy(*part).agg(F.sum("_c").alias("_n"))
+        sliced = cut_lineage(counts.join(sizes, part).withColumn("_s", F.lit(0)))
+    else:
+        probs = [i / n_slices for i in range(1, n_slices)]
+        # Slices only need rough balance: a sketch with relative error 1/(8 n_slices) suffices.
+        cuts = counts.groupBy(*part).agg(F.percentile_approx(value, probs, 8 * n_slices).alias("_cuts"),
+                                         F.sum("_c").alias("_n"))
+        sliced = cut_lineage(with_count_below(counts.join(cuts, part), "_cuts", value, n_slices - 1, "_s")
+                             .drop("_cuts"))
     within = Window.partitionBy(*part, "_s").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = sliced.withColumn("_below_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
     totals = sliced.groupBy(*part, "_s").agg(F.sum("_c").alias("_t"))

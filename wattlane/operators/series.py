@@ -52,29 +52,55 @@ def _uniform_hash(key_cols, seed: int):
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
-def sample_rows(df: DataFrame, key_cols, n: int, seed: int = 0, n_buckets: int = 4096) -> DataFrame:
+def sample_rows(df: DataFrame, key_cols, n: int, seed: int = 0, n_buckets: int = 4096,
+                edge_rows: int = 1_000_000) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, fixed by the seed and the row keys.
 
     Each row gets a hash of its key and the seed; the sample is the ``n``
-    rows with the smallest hashes. To avoid sorting the whole table, the
-    hash range is cut into buckets, bucket sizes are counted (a small
-    aggregate), whole buckets below the cut are kept, and only the one
-    bucket that straddles the cut is ordered. The choice does not depend on
-    partitioning or row order.
+    rows with the smallest hashes. The hash range is cut into buckets and
+    only the bucket counts reach the driver: buckets wholly below the cut are
+    kept, and the one bucket the cut falls in is cut again into sub-buckets,
+    until it holds at most ``edge_rows`` rows; only those rows are ordered.
+    The choice does not depend on partitioning or row order.
     """
-    span = (1 << 63) // n_buckets
-    hashed = df.withColumn("_h", _uniform_hash(key_cols, seed)).withColumn(
-        "_b", (F.col("_h") / F.lit(span)).cast("bigint"))
-    counts = hashed.groupBy("_b").count()
-    w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # At most n_buckets rows: ordered without a partition key on purpose.
-    cum = counts.withColumn("_cum", F.sum("count").over(w)).withColumn("_before", F.col("_cum") - F.col("count"))
-    cut = cum.where(F.col("_before") < n)
-    full = cut.where(F.col("_cum") <= n).select("_b")
-    edge = cut.where(F.col("_cum") > n).select("_b", (F.lit(n) - F.col("_before")).alias("_need"))
-    kept_full = hashed.join(F.broadcast(full), "_b", "left_semi")
-    edge_rows = hashed.join(F.broadcast(edge), "_b")
-    ew = Window.partitionBy("_b").orderBy("_h", *key_cols)
-    kept_edge = edge_rows.withColumn("_r", F.row_number().over(ew)).where(F.col("_r") <= F.col("_need"))
+    hashed = df.withColumn("_h", _uniform_hash(key_cols, seed))
+    top = 1 << 63
+
+    def in_range(a: int, z: int):
+        cond = F.col("_h") >= F.lit(a)
+        return cond if z >= top else cond & (F.col("_h") < F.lit(z))
+
+    lo, hi, need = 0, top, n
+    kept = []
+    while need > 0:
+        span = max(1, -(-(hi - lo) // n_buckets))
+        inside = hashed.where(in_range(lo, hi))
+        bucket = F.expr(f"(_h - {lo}L) div {span}L")
+        counts = sorted((r[0], r[1]) for r in inside.groupBy(bucket.alias("_b")).count().collect())
+        total, edge = 0, None
+        for b, c in counts:
+            if total + c > need:
+                edge = (b, c)
+                break
+            total += c
+        if edge is None:
+            kept.append((lo, hi))
+            need = 0
+            break
+        b, c = edge
+        kept.append((lo, lo + b * span))
+        need -= total
+        lo, hi = lo + b * span, min(hi, lo + (b + 1) * span)
+        if c <= edge_rows or span == 1:
+            break
     cols = df.columns
-    return kept_full.select(*cols).unionByName(kept_edge.select(*cols))
+    cond = F.lit(False)
+    for a, z in kept:
+        if z > a:
+            cond = cond | in_range(a, z)
+    whole = hashed.where(cond).select(*cols)
+    if need <= 0:
+        return whole
+    edge_part = (hashed.where(in_range(lo, hi))
+                 .orderBy("_h", *key_cols).limit(need).select(*cols))
+    return whole.unionByName(edge_part)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from wattlane import presets as P
 from wattlane.functions.calendar import day_of_year0, truncate_ts
 from wattlane.functions.scalar import log1p_safe
-from wattlane.operators import encode, profile, ranks, series
+from wattlane.operators import encode, joins, profile, ranks, series
 from wattlane.plans import cleaning, features, weather as weather_jobs
 from wattlane.sources import tables
 
@@ -149,7 +149,8 @@ def spearman_by_group(spark, data_dir):
     """Rank correlation of air temperature and log reading per site and meter."""
     view = series.series_view(tables.readings(spark, data_dir))
     sites = tables.buildings(spark, data_dir).select("building_id", "site_id")
-    w = weather_jobs.view(spark, data_dir).select("site_id", F.col("ts").alias("timestamp"), "air_temperature")
+    w = joins.bounded_side(weather_jobs.view(spark, data_dir).select(
+        "site_id", F.col("ts").alias("timestamp"), "air_temperature"))
     rows = view.join(sites, "building_id").join(w, ["site_id", "timestamp"], "left")
     bad = (F.col("site_id") == P.BAD_PERIOD_SITE) & (F.col("meter") == P.BAD_PERIOD_METER) & (
         day_of_year0("timestamp") < P.BAD_PERIOD_DOY)
@@ -161,7 +162,8 @@ def usage_by_temperature(spark, data_dir, band: int = 5):
     """Mean cleaned reading per meter and air temperature band."""
     kept = cleaning.cleaned_history(spark, data_dir)
     sites = tables.buildings(spark, data_dir).select("building_id", "site_id")
-    w = weather_jobs.view(spark, data_dir).select("site_id", F.col("ts").alias("timestamp"), "air_temperature")
+    w = joins.bounded_side(weather_jobs.view(spark, data_dir).select(
+        "site_id", F.col("ts").alias("timestamp"), "air_temperature"))
     rows = kept.join(sites, "building_id").join(w, ["site_id", "timestamp"]).where(
         F.col("air_temperature").isNotNull() & F.col("meter_reading").isNotNull())
     return rows.groupBy("meter", (F.floor(F.col("air_temperature") / band) * band).cast("int").alias("band_low")).agg(

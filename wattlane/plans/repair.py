@@ -111,7 +111,7 @@ def feature_rows(rows: DataFrame, buildings: DataFrame, panel: DataFrame, stats:
     unknown keep their row with null building and weather features.
     """
     b = building_features(buildings)
-    p = panel.withColumnRenamed("ts", ts)
+    p = joins.bounded_side(panel.withColumnRenamed("ts", ts), store=False)
     out = (rows.join(b, "building_id", "left")
            .join(stats, "building_id", "left")
            .join(p, ["site_id", ts], "left"))

@@ -27,3 +27,17 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_reference_sql(spark, data_dir, duck_con, fn, sql):
     assert_same(fn(spark, data_dir), duck_con, sql)
+
+
+def test_panel_rolling_columns_match_rolling_stats(spark, data_dir):
+    from pyspark.sql import functions as F
+    from wattlane.plans import repair
+    marked = Wp.mark_absent_sensors(spark, data_dir)
+    wide = repair.with_rolling_stats(marked)
+    long = Wp.rolling_stats(spark, data_dir)
+    for c, n, st in (("air_temperature", 72, "std"), ("wind_speed", 3, "max"), ("cloud_coverage", 72, "mean")):
+        a = wide.select("site_id", "ts", F.col(f"{c}_{st}_lag{n}").alias("x"))
+        b = long.where((F.col("measure") == c) & (F.col("window") == n)).select("site_id", "ts",
+                                                                                F.col(f"{st}_value").alias("x"))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert wide.count() == marked.count()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattlane import presets as P
 from wattlane.functions.calendar import calendar_columns
 from wattlane.functions.scalar import log1p_safe
-from wattlane.operators import encode, gaps, impute, joins, quality, series
+from wattlane.operators import encode, gaps, impute, joins, quality, rolling, series
 from wattlane.operators import weather as W
 from wattlane.plans import weather as weather_jobs
 from wattlane.session import dataset_path
@@ -37,16 +37,20 @@ def with_rolling_stats(view: DataFrame, site: str = "site_id", ts: str = "ts", m
                        windows=ROLL_WINDOWS) -> DataFrame:
     """Add ``{col}_{stat}_lag{n}``: trailing statistics over n reports per site, gap-filled.
 
-    All columns come from one sorted pass per site (the frames share the
-    partitioning and order), then are filled by interpolation in both mode.
+    The statistics are computed in long form, one window partition per
+    (site, measurement), which spreads the sorted passes over sites times
+    measurements tasks, and are then turned back into columns by one
+    conditional aggregation per (site, hour).
     """
-    w = Window.partitionBy(site).orderBy(ts)
-    cols = {}
+    long = view.unpivot([site, ts], list(measures), "measure", "value")
+    stats = rolling.rolling_stats(long, [site, "measure"], ts, "value", windows, keep_value=True)
+    m, w = F.col("measure"), F.col("window")
+    cols = [F.max(F.when((m == c) & (w == windows[0]), F.col("value"))).alias(c) for c in measures]
     for c in measures:
         for n in windows:
-            for s, fn in ROLL_STATS.items():
-                cols[f"{c}_{s}_lag{n}"] = fn(F.col(c)).over(w.rowsBetween(1 - n, 0))
-    return gaps.interpolate(view.withColumns(cols), [site], ts, list(cols), mode="both")
+            for st in ROLL_STATS:
+                cols.append(F.max(F.when((m == c) & (w == n), F.col(f"{st}_value"))).alias(f"{c}_{st}_lag{n}"))
+    return stats.groupBy(site, ts).agg(*cols)
 
 
 def repaired_panel(view: DataFrame, impute_models: bool = True,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlane import presets as P
-from wattlane.functions.calendar import hour_index
+from wattlane.functions.calendar import hour_index, ntz
 
 FLAG_COLUMNS = ("forbidden_zero", "heating_outage", "cooling_outage", "bad_period", "spike")
 
@@ -131,7 +131,7 @@ def flag_bad_readings(view: DataFrame, buildings: DataFrame, ts: str = "timestam
         "cooling_outage": meter.isin(*rules.cooling_meters) & F.col("is_zero") & long_run & ~exempt,
         "bad_period": F.coalesce((F.col("site_id") == rules.bad_period_site)
                                  & (meter == rules.bad_period_meter)
-                                 & (F.col(ts) < F.lit(rules.bad_period_cutoff).cast("timestamp_ntz")),
+                                 & (F.col(ts) < ntz(rules.bad_period_cutoff)),
                                  F.lit(False)),
         "spike": spike,
     }

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlane.functions.calendar import ntz
+
 SERIES_KEYS = ("building_id", "meter")
 
 
@@ -31,7 +33,7 @@ def slice_series(readings: DataFrame, building_id, meter, lo: datetime, hi: date
     return readings.where(
         (F.col("building_id") == F.lit(building_id))
         & (F.col("meter") == F.lit(meter))
-        & F.col(ts).between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
+        & F.col(ts).between(ntz(lo), ntz(hi))
     )
 
 

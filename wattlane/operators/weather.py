@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlane import presets as P
-from wattlane.functions.calendar import truncate_ts
+from wattlane.functions.calendar import ntz, truncate_ts
 
 MEASURES = list(P.WEATHER_MEASURES)
 
@@ -38,8 +38,8 @@ def weather_view(raw: DataFrame, measures=MEASURES) -> DataFrame:
 def hour_grid(sites: DataFrame, start: datetime = P.GRID_START, end: datetime = P.GRID_END,
               ts: str = "ts") -> DataFrame:
     """Every hour from ``start`` to ``end`` (inclusive) for each site."""
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = ntz(start)
+    hi = ntz(end)
     return sites.select("site_id", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias(ts))
 
 

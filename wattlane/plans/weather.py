@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane import presets as P
-from wattlane.functions.calendar import day_of_year0
+from wattlane.functions.calendar import day_of_year0, ntz
 from wattlane.operators import gaps, ranks, rolling
 from wattlane.operators import weather as W
 from wattlane.sources import tables
@@ -150,8 +150,8 @@ def weather_coverage(spark, data_dir):
     raw = tables.weather_raw(spark, data_dir)
     hourly = raw.where(W.on_the_hour("timestamp"))
     per_hour = hourly.groupBy("site_id", "timestamp").agg(F.count(F.lit(1)).alias("_c"))
-    lo = F.lit(P.GRID_START).cast("timestamp_ntz")
-    hi = F.lit(P.GRID_END).cast("timestamp_ntz")
+    lo = ntz(P.GRID_START)
+    hi = ntz(P.GRID_END)
     grid_hours = int((P.GRID_END - P.GRID_START).total_seconds() // 3600) + 1
     hour_stats = per_hour.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n_hours"), F.sum(F.col("_c") - 1).cast("bigint").alias("n_repeated"),

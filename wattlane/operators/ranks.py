@@ -98,8 +98,11 @@ def value_positions(df: DataFrame, part, value: str, slice_rows: int = 1_000_000
     widest = counts.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
     n_slices = min(max_slices, max(1, -(-widest // slice_rows)))
     if n_slices == 1:
+        # Every group fits one window partition: positions need no slice offsets.
         sizes = counts.groupBy(*part).agg(F.sum("_c").alias("_n"))
-        sliced = cut_lineage(counts.join(sizes, part).withColumn("_s", F.lit(0)))
+        whole = Window.partitionBy(*part).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.join(sizes, part).select(
+            *part, value, "_c", "_n", F.coalesce(F.sum("_c").over(whole), F.lit(0)).alias("_start"))
     else:
         probs = [i / n_slices for i in range(1, n_slices)]
         # Slices only need rough balance: a sketch with relative error 1/(8 n_slices) suffices.

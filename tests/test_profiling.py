@@ -41,3 +41,15 @@ def test_sliced_positions_equal_unsliced(spark, data_dir):
     got = {r.meter: r.m for r in q}
     rows = y.where(F.col("v").isNotNull()).groupBy("meter").agg(F.median("v").alias("m")).collect()
     assert {r.meter: round(r.m, 9) for r in rows} == {k: round(v, 9) for k, v in got.items()}
+
+
+def test_mixed_group_sizes_slice_only_large_groups(spark):
+    from pyspark.sql import functions as F
+    from wattlane.operators import ranks
+    # Made-up values: one group with many distinct values, several groups with a handful.
+    big = spark.range(3000).select(F.lit(0).alias("g"), (F.col("id") % 997).cast("double").alias("v"))
+    small = spark.range(40).select((F.col("id") % 4 + 1).alias("g"), (F.col("id") % 3).cast("double").alias("v"))
+    df = big.unionByName(small)
+    whole = ranks.value_positions(df, ["g"], "v")
+    sliced = ranks.value_positions(df, ["g"], "v", slice_rows=100)
+    assert whole.exceptAll(sliced).count() == 0 and sliced.exceptAll(whole).count() == 0

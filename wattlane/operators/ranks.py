@@ -83,33 +83,32 @@ def value_positions(df: DataFrame, part, value: str, slice_rows: int = 1_000_000
     and the group's number of non-null values ``_n``.
 
     A group can hold a large share of the table, so it is never sorted in
-    one task: when the largest group has more than ``slice_rows`` distinct
-    values, every group's distinct values are cut into slices at
-    approximate quantiles (a mergeable aggregate), positions are numbered
-    inside each (group, slice) by a window, and slice offsets come from a
-    running sum over the slice totals of each group. The slice count is
-    chosen so that a slice holds about ``slice_rows`` distinct values. The
-    value counts and the sliced table each feed two branches, so each is
-    stored once as a stage table instead of being recomputed.
+    one task: a group with more than ``slice_rows`` distinct values is cut
+    into slices at approximate quantiles (a mergeable aggregate computed for
+    those groups only), positions are numbered inside each (group, slice) by
+    a window, and slice offsets come from a running sum over the group's
+    slice totals. Smaller groups are one slice each. The slice count is set
+    so that a slice holds about ``slice_rows`` distinct values. Intermediate
+    tables that feed several branches are stored once as stage tables.
     """
     part = list(part)
     counts = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(*part, value)
                          .agg(F.count(F.lit(1)).alias("_c")))
-    widest = counts.groupBy(*part).count().agg(F.max("count")).first()[0] or 0
+    sizes = counts.groupBy(*part).agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"))
+    widest = sizes.agg(F.max("_d")).first()[0] or 0
     n_slices = min(max_slices, max(1, -(-widest // slice_rows)))
     if n_slices == 1:
         # Every group fits one window partition: positions need no slice offsets.
-        sizes = counts.groupBy(*part).agg(F.sum("_c").alias("_n"))
         whole = Window.partitionBy(*part).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.join(sizes, part).select(
+        return counts.join(sizes.drop("_d"), part).select(
             *part, value, "_c", "_n", F.coalesce(F.sum("_c").over(whole), F.lit(0)).alias("_start"))
-    else:
-        probs = [i / n_slices for i in range(1, n_slices)]
-        # Slices only need rough balance: a sketch with relative error 1/(8 n_slices) suffices.
-        cuts = counts.groupBy(*part).agg(F.percentile_approx(value, probs, 8 * n_slices).alias("_cuts"),
-                                         F.sum("_c").alias("_n"))
-        sliced = cut_lineage(with_count_below(counts.join(cuts, part), "_cuts", value, n_slices - 1, "_s")
-                             .drop("_cuts"))
+    probs = [i / n_slices for i in range(1, n_slices)]
+    large = sizes.where(F.col("_d") > slice_rows).select(*part)
+    # Slices only need rough balance: a sketch with relative error 1/(8 n_slices) suffices.
+    cuts = (counts.join(large, part, "left_semi").groupBy(*part)
+            .agg(F.percentile_approx(value, probs, 8 * n_slices).alias("_cuts")))
+    with_cuts = counts.join(sizes.drop("_d"), part).join(cuts, part, "left")
+    sliced = cut_lineage(with_count_below(with_cuts, "_cuts", value, n_slices - 1, "_s").drop("_cuts"))
     within = Window.partitionBy(*part, "_s").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = sliced.withColumn("_below_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
     totals = sliced.groupBy(*part, "_s").agg(F.sum("_c").alias("_t"))

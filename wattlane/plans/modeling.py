@@ -25,6 +25,9 @@ NUMERIC = ("log_square_feet", "year_built_1900", "age", *repair.TARGET_STATS, "s
            "dayofyear", "month", "air_temperature", "dew_temperature", "precip_depth_1_hr", "sea_level_pressure",
            "wind_speed", *repair.rolling_columns())
 CATEGORICAL = ("site_id", "use_code", "wind_direction", "cloud_coverage", "season")
+# Categorical inputs that gap filling can leave between their reported steps are put back on them:
+# wind direction is reported in steps of 10 degrees.
+CATEGORY_STEPS = {"wind_direction": 10}
 GBT_SPEC = M.FeatureSpec(NUMERIC, CATEGORICAL)
 # Second model family: categoricals with learned vectors, scaled numerics.
 FM_CATEGORICAL = ("building_id", "site_id", "use_code", "meter", "hour", "weekday", "month")
@@ -41,7 +44,12 @@ def _memo(spark: SparkSession, data_dir: str, *parts):
 
 
 def _prepare(df: DataFrame, keep) -> DataFrame:
-    cats = [F.bround(F.col(c).cast("double"), 0).cast("bigint").cast("string").alias(c) for c in CATEGORICAL]
+    def category(c: str):
+        step = CATEGORY_STEPS.get(c, 1)
+        x = F.bround(F.col(c).cast("double") / F.lit(step), 0) * F.lit(step)
+        return x.cast("bigint").cast("string").alias(c)
+
+    cats = [category(c) for c in CATEGORICAL]
     nums = [F.coalesce(F.col(c).cast("double"), F.lit(M.MISSING)).alias(c) for c in NUMERIC]
     extra = [F.col(c).cast("string").alias(f"fm_{c}") for c in ("building_id", "meter")]
     return df.select(*keep, *nums, *cats, *extra)

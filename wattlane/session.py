@@ -133,3 +133,17 @@ def cut_lineage(df):
     path = scratch_path(spark, "stages")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def fit_parallelism(spark: SparkSession, wanted: int) -> int:
+    """How many model fits to run at once.
+
+    In local mode every fit shares the driver's heap, so at most one fit per
+    GB of ``spark.driver.memory`` runs at a time; on a cluster, ``wanted``.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return wanted
+    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 / (1 << 20), "m": 1 / 1024, "g": 1, "t": 1024}
+    gb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / (1 << 30)
+    return max(1, min(wanted, int(gb)))

@@ -1,9 +1,13 @@
+import os
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from wattlane.operators import blend as B
 from wattlane.plans import forecasts as Fc
+from wattlane.sinks import store
 
 CASES = [
     (Fc.clean_actuals, Fc.CLEAN_ACTUALS_SQL),
@@ -62,10 +66,12 @@ def test_blend_and_publish(spark, data_dir, duck_con, tmp_path):
     assert len(rows) == n_template
     assert len({r.row_id for r in rows}) == n_template
     assert all(r.meter_reading is not None and r.meter_reading >= 0 for r in rows)
-    ids = [r.row_id for r in out.toLocalIterator()]
-    assert ids == sorted(ids)
-    params = spark.read.parquet(str(tmp_path / "bp" / "blend_params")).first()
-    scores = spark.read.parquet(str(tmp_path / "bp" / "model_scores")).collect()
+    folder = store.current_path(spark, str(tmp_path / "bp" / "forecast"))
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    ids = [i for p in parts for i in pd.read_csv(os.path.join(folder, p))["row_id"]]
+    assert len(ids) == n_template and ids == sorted(ids)
+    params = store.read_table(spark, str(tmp_path / "bp" / "blend_params")).first()
+    scores = store.read_table(spark, str(tmp_path / "bp" / "model_scores")).collect()
     assert params.rmse <= min(s.rmsle for s in scores) * 1.01 + 1e-12
 
 

@@ -12,7 +12,7 @@ from wattlane import presets as P
 from wattlane.functions.scalar import clip_negative as clip
 from wattlane.operators import blend as B
 from wattlane.session import named_path, scratch_path
-from wattlane.sinks import files
+from wattlane.sinks import files, store
 from wattlane.sources import tables
 
 MODELS = list(P.MODEL_NAMES)
@@ -80,8 +80,8 @@ def prediction_ingest(spark, data_dir):
     template = tables.template(spark, data_dir)
     valid, quarantine = ingest_predictions(raw, template)
     out = scratch_path(spark, "prediction_ingest")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    template_coverage(valid, template).write.mode("overwrite").parquet(f"{out}/coverage")
+    quarantine.write.parquet(f"{out}/quarantine")
+    template_coverage(valid, template).write.parquet(f"{out}/coverage")
     return valid
 
 
@@ -159,11 +159,11 @@ def blend_and_publish(spark, data_dir, n_trials: int = 20, seed: int = 0, out: s
     target = out or named_path(spark, "blend_and_publish")
     joined = joined_actuals(spark, data_dir).cache()
     try:
-        B.error_metrics(joined, MODELS).write.mode("overwrite").parquet(f"{target}/model_scores")
+        store.store_table(B.error_metrics(joined, MODELS), f"{target}/model_scores")
         cands = B.blend_candidates(len(MODELS), n_trials, seed)
         fitted = B.fit_blend(joined, MODELS, cands)
-        fitted.write.mode("overwrite").parquet(f"{target}/blend_params")
-        best = fitted.first()
+        store.store_table(fitted, f"{target}/blend_params")
+        best = store.read_table(spark, f"{target}/blend_params").first()
     finally:
         joined.unpersist()
     weights = [best[f"w_{m}"] for m in MODELS]

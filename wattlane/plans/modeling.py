@@ -127,7 +127,7 @@ def feature_importance(spark, data_dir, settings: M.GbtSettings = M.GbtSettings(
     parts = []
     for meter, x in sorted(last.items()):
         loc = f"{root}/meter={meter}"
-        x.model.write().overwrite().save(loc)
+        x.model.write().save(loc)
         parts.append(M.split_counts(x.model, M.feature_order(GBT_SPEC), loc)
                      .select(F.lit(meter).cast("int").alias("meter"), "feature", "split_count"))
     out = parts[0]

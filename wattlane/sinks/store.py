@@ -21,10 +21,10 @@ def _new_version() -> str:
     return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
-def store_table(df: DataFrame, root: str, partition_by=(), fmt: str = "parquet") -> str:
+def store_table(df: DataFrame, root: str, partition_by=(), fmt: str = "parquet", options=None) -> str:
     """Write ``df`` as a new version below ``root`` and publish it; returns the version."""
     version = _new_version()
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{root}/data/{version}")
@@ -45,12 +45,20 @@ def current_version(spark: SparkSession, root: str):
     return markers.orderBy(F.desc("version")).first()
 
 
-def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
+def current_path(spark: SparkSession, root: str) -> str:
+    """The folder of the newest published copy."""
+    marker = current_version(spark, root)
+    if marker is None:
+        raise FileNotFoundError(f"no published copy below {root}")
+    return f"{root}/data/{marker['version']}"
+
+
+def read_table(spark: SparkSession, root: str, schema=None, options=None) -> DataFrame:
     """The newest published copy; partition columns are read from the folder names."""
     marker = current_version(spark, root)
     if marker is None:
         raise FileNotFoundError(f"no published copy below {root}")
-    reader = spark.read.format(marker["format"])
+    reader = spark.read.format(marker["format"]).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(f"{root}/data/{marker['version']}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlane.functions.calendar import ntz
+from wattlane.session import cut_lineage
 
 SERIES_KEYS = ("building_id", "meter")
 
@@ -63,9 +64,11 @@ def sample_rows(df: DataFrame, key_cols, n: int, seed: int = 0, n_buckets: int =
     only the bucket counts reach the driver: buckets wholly below the cut are
     kept, and the one bucket the cut falls in is cut again into sub-buckets,
     until it holds at most ``edge_rows`` rows; only those rows are ordered.
-    The choice does not depend on partitioning or row order.
+    The choice does not depend on partitioning or row order. The hashed
+    input is stored once as a stage table, since every refinement pass and
+    the final selection read it.
     """
-    hashed = df.withColumn("_h", _uniform_hash(key_cols, seed))
+    hashed = cut_lineage(df.withColumn("_h", _uniform_hash(key_cols, seed)))
     top = 1 << 63
 
     def in_range(a: int, z: int):

@@ -30,22 +30,33 @@ def zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "any_outside_summer")
 
 
-def _flag_query(flag: str):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return quality.flagged_keys(_flagged(spark, data_dir), flag)
-    return run
-
-
-flag_forbidden_zeros = _flag_query("forbidden_zero")
-flag_forbidden_zeros.__doc__ = "Keys of zero electricity readings."
-flag_heating_outages = _flag_query("heating_outage")
-flag_heating_outages.__doc__ = "Keys of long steam and hot-water zero runs reaching outside summer."
-flag_cooling_outages = _flag_query("cooling_outage")
-flag_cooling_outages.__doc__ = "Keys of long chilled-water zero runs, winter shutdowns exempt."
-flag_bad_period = _flag_query("bad_period")
-flag_bad_period.__doc__ = "Keys of site 0 electricity readings before the reliable period."
-flag_spikes = _flag_query("spike")
-flag_spikes.__doc__ = "Keys of the known spiking building's absurd steam readings."
+def _flagged_keys(spark: SparkSession, data_dir: str, flag: str) -> DataFrame:
+    return quality.flagged_keys(_flagged(spark, data_dir), flag)
+
+
+def flag_forbidden_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of zero electricity readings."""
+    return _flagged_keys(spark, data_dir, "forbidden_zero")
+
+
+def flag_heating_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of long steam and hot-water zero runs reaching outside summer."""
+    return _flagged_keys(spark, data_dir, "heating_outage")
+
+
+def flag_cooling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of long chilled-water zero runs, winter shutdowns exempt."""
+    return _flagged_keys(spark, data_dir, "cooling_outage")
+
+
+def flag_bad_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of site 0 electricity readings before the reliable period."""
+    return _flagged_keys(spark, data_dir, "bad_period")
+
+
+def flag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the known spiking building's absurd steam readings."""
+    return _flagged_keys(spark, data_dir, "spike")
 
 
 def bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,9 @@ def test_model_store_round_trip(spark, data_dir, tmp_path):
     before = [x[M.PRED] for x in fits[(r.meter, r.fold)].transform(rows).select(M.PRED).collect()]
     after = [x[M.PRED] for x in PipelineModel.load(r.location).transform(rows).select(M.PRED).collect()]
     assert before == after
+    loaded = M.load_models(spark.createDataFrame(manifest, M.MANIFEST_SCHEMA), "boosted_trees")
+    again = [x[M.PRED] for x in loaded[r.meter][r.fold].transform(rows).select(M.PRED).collect()]
+    assert again == before
 
 
 def test_latent_regressor_beats_mean(spark, data_dir):

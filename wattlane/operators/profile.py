@@ -11,7 +11,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlane.functions.calendar import truncate_ts
 
 
 def resample(df: DataFrame, group_keys, bucket: str, value: str, unit: str = "day",
@@ -45,10 +44,6 @@ def resample(df: DataFrame, group_keys, bucket: str, value: str, unit: str = "da
     return agg.select(*keys, F.inline(F.concat(own, empty)))
 
 
-def hourly_or_daily_bucket(ts: str, unit: str) -> Column:
-    return truncate_ts(unit, ts)
-
-
 def missing_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Null count and share per column (3 decimals, half to even); only columns with nulls."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]

@@ -7,8 +7,9 @@ from wattlane.plans import diagnostics as D
 
 
 @pytest.mark.parametrize("fn,sql", [(D.usage_anomalies, D.USAGE_ANOMALIES_SQL),
-                                    (D.forecast_residuals, D.FORECAST_RESIDUALS_SQL)],
-                         ids=["usage_anomalies", "forecast_residuals"])
+                                    (D.forecast_residuals, D.FORECAST_RESIDUALS_SQL),
+                                    (D.temperature_lag, D.TEMPERATURE_LAG_SQL)],
+                         ids=["usage_anomalies", "forecast_residuals", "temperature_lag"])
 def test_matches_reference_sql(spark, data_dir, duck_con, fn, sql):
     assert_same(fn(spark, data_dir), duck_con, sql)
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlane.operators import ranks
+from wattlane.operators import joins, ranks
 from wattlane.operators import blend as B
 from wattlane.plans import cleaning, forecasts
+from wattlane.plans import weather as weather_jobs
+from wattlane.sources import tables
 
 # Scale factor that turns a median absolute deviation into a standard deviation for normal data.
 MAD_TO_SD = 1.4826
@@ -56,6 +58,39 @@ def forecast_residuals(spark, data_dir):
         F.avg(log_err).alias("mean_log_error"), F.sqrt(F.avg(F.pow(log_err, 2))).alias("rmsle"))
 
 
+def temperature_lag(spark, data_dir, max_lag: int = 12):
+    """Per site and meter, the hour lag at which hourly cleaned usage follows air temperature most closely.
+
+    Usage is the mean cleaned reading per (site, meter, hour). The weather
+    view is shifted by every lag from ``-max_lag`` to ``max_lag`` hours (lag
+    L pairs usage at hour t with the temperature at t - L) on its own
+    fixed-size side, which is broadcast after a size check, and the
+    correlation of each (site, meter, lag) is one grouped aggregate. The
+    lag with the strongest correlation in absolute value wins; ties go to
+    the smaller shift, then to the earlier lag.
+    """
+    kept = cleaning.cleaned_history(spark, data_dir).where(F.col("meter_reading").isNotNull())
+    sites = tables.buildings(spark, data_dir).select("building_id", "site_id")
+    usage = (kept.join(sites, "building_id").groupBy("site_id", "meter", "timestamp")
+             .agg(F.avg("meter_reading").alias("usage")))
+    view = weather_jobs.view(spark, data_dir).where(F.col("air_temperature").isNotNull())
+    shifted = view.select("site_id", "ts", "air_temperature",
+                          F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"))
+    shifted = joins.bounded_side(shifted.select(
+        "site_id", F.timestamp_add("HOUR", F.col("lag"), F.col("ts")).alias("timestamp"), "lag", "air_temperature"))
+    pairs = usage.join(shifted, ["site_id", "timestamp"])
+    stats = pairs.groupBy("site_id", "meter", "lag").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.covar_samp("usage", "air_temperature").alias("_cov"),
+        F.stddev_samp("usage").alias("_su"), F.stddev_samp("air_temperature").alias("_st"))
+    rho = F.when((F.col("_su") > 0) & (F.col("_st") > 0), F.col("_cov") / (F.col("_su") * F.col("_st")))
+    stats = stats.withColumn("correlation", rho).where(F.col("correlation").isNotNull())
+    rank = F.struct(F.abs("correlation").alias("a"), (-F.abs("lag")).alias("s"), (-F.col("lag")).alias("l"))
+    best = stats.groupBy("site_id", "meter").agg(
+        F.max_by(F.struct("lag", "correlation", "n_pairs"), rank).alias("_b"))
+    return best.select("site_id", "meter", F.col("_b.lag").cast("int").alias("best_lag"),
+                       F.col("_b.correlation").alias("correlation"), F.col("_b.n_pairs").alias("n_pairs"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 FORECAST_RESIDUALS_SQL = "WITH " + forecasts.JOINED_CTE + """,
@@ -79,3 +114,18 @@ scored AS (SELECT dev.building_id, dev.meter, day, total_reading, n_rows, series
              CASE WHEN series_mad > 0 THEN (total_reading - series_median) / (1.4826 * series_mad) END AS robust_z
       FROM dev JOIN mad USING (building_id, meter))
 SELECT * FROM scored WHERE abs(robust_z) > 5.0"""
+
+TEMPERATURE_LAG_SQL = "WITH " + cleaning.ZERO_RUN_CTES + ",\n" + weather_jobs.WEATHER_VIEW_CTE + """,
+kept AS (SELECT building_id, meter, "timestamp", meter_reading FROM flags
+         WHERE NOT (forbidden_zero OR heating OR cooling OR bad_period OR spike) AND meter_reading IS NOT NULL),
+usage AS (SELECT b.site_id, k.meter, k."timestamp", avg(k.meter_reading) AS usage
+          FROM kept k JOIN building_meta b USING (building_id) GROUP BY ALL),
+shifted AS (SELECT site_id, ts + lag * INTERVAL 1 HOUR AS "timestamp", lag, air_temperature
+            FROM wv, (SELECT unnest(range(-12, 13)) AS lag) l WHERE air_temperature IS NOT NULL),
+st AS (SELECT u.site_id, u.meter, s.lag, count(*) AS n_pairs,
+              covar_samp(u.usage, s.air_temperature) / (stddev_samp(u.usage) * stddev_samp(s.air_temperature)) AS c,
+              stddev_samp(u.usage) AS su, stddev_samp(s.air_temperature) AS stt
+       FROM usage u JOIN shifted s USING (site_id, "timestamp") GROUP BY ALL),
+ok AS (SELECT * FROM st WHERE su > 0 AND stt > 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY site_id, meter ORDER BY abs(c) DESC, abs(lag), lag) AS k FROM ok)
+SELECT site_id, meter, CAST(lag AS INTEGER) AS best_lag, c AS correlation, n_pairs FROM ranked WHERE k = 1"""

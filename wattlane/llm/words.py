@@ -17,8 +17,10 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+# ASCII characters other than letters and digits: cuts words free of their punctuation.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 _powers = {}
 
@@ -87,10 +89,10 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Text
         first = last
 
 
-def find_words(part: TextSlice) -> Words:
-    """Word positions (bytes within the slice) and 64-bit word hashes."""
+def find_words(part: TextSlice, between: np.ndarray = SPACE) -> Words:
+    """Word positions (bytes within the slice) and 64-bit word hashes; ``between`` marks bytes outside words."""
     inside = np.zeros(len(part.data) + 1, bool)
-    inside[:-1] = ~_SPACE[part.data]
+    inside[:-1] = ~between[part.data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     cuts = part.bounds[:-1]

@@ -11,8 +11,9 @@ to both. Three steps find every link without comparing all pairs:
    part of the two sets is equal; the hash of each part is a signature, and
    similar sets meet in its bucket.
 3. Sets that meet are compared exactly. Each is first compared with its
-   bucket's first set and its neighbour; only buckets whose sets are still in
-   different groups go on to their remaining pairs.
+   bucket's first set and its neighbour. Where a bucket's sets are still in
+   different groups, those outside the largest group are queries against all
+   sets nearby, in blocks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from wattlane.session import cut_lineage
 
 SIMILARITY = 0.75
 BROADCAST_ROWS = 2_000_000
+BLOCK_QUERIES = 512
+BLOCK_SETS = 2048
 _SINGLE_PARTS_BELOW = 64
 _CHUNK_ROWS = 60_000
 _PACKED_SCHEMA = "bucket int, base bigint, hashes binary, places binary, text_ids binary, sizes binary"
@@ -173,6 +176,60 @@ def _signed(found: list[np.ndarray], owners: list[tuple[int, int]]) -> pa.Record
                                       ["bucket", "text_id"])
 
 
+def _compare_block(table: pa.Table, similarity: float) -> pa.Table:
+    """Links of the block's queries to its other sets, one for each group that those belong to."""
+    query = table.column("query").to_numpy()
+    ids, roots = table.column("text_id").to_numpy(), table.column("root").to_numpy()
+    lists = table.column("shingles").combine_chunks()
+    values, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+    sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    asked, others = np.flatnonzero(query), np.flatnonzero(~query)
+    sizes = np.array([len(sets[i]) for i in asked])
+    if not len(asked):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    # For each shingle of the queries, where its owners stand.
+    values = np.concatenate([sets[i] for i in asked])
+    owners = np.repeat(np.arange(len(asked)), sizes)[np.argsort(values, kind="stable")]
+    known, counts = np.unique(values, return_counts=True)
+    first = np.cumsum(counts) - counts
+    found = {}
+    for other in others:
+        at = np.minimum(np.searchsorted(known, sets[other]), len(known) - 1)
+        at = at[known[at] == sets[other]]
+        n = counts[at]
+        hits = np.repeat(first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(owners[hits], minlength=len(asked))
+        alike = both * 100 >= (sizes + len(sets[other]) - both) * round(similarity * 100)
+        for i in np.flatnonzero(alike & (roots[asked] != roots[other])):
+            found[ids[asked[i]], roots[other]] = ids[other]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array(list(found.values()), pa.int64())})
+
+
+def links_between_groups(split: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts of one bucket that still belong to different groups.
+
+    ``split`` has bucket, text_id and root (group). Buckets that share texts
+    form a cluster. Its largest group holds most of its texts; the others are
+    queries, compared in blocks of bounded size with all texts of the cluster.
+    """
+    clusters = connected(first_partners(split)).select(F.col("node").alias("text_id"), F.col("root").alias("cluster"))
+    placed = cut_lineage(split.select("text_id", "root").distinct().join(clusters, "text_id"))
+    groups = placed.groupBy("cluster", "root").count()
+    plan = groups.groupBy("cluster").agg(
+        F.max_by("root", F.struct("count", "root")).alias("_main"),
+        F.ceil(F.sum("count") / BLOCK_SETS).cast("int").alias("_chunks"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK_QUERIES).cast("int").alias("_blocks"))
+    placed = placed.join(plan, "cluster").join(sets, "text_id")
+    every = [F.sequence(F.lit(0), F.col(x) - 1) for x in ("_blocks", "_chunks")]
+    own = [F.array(F.pmod(F.xxhash64("text_id"), F.col(x)).cast("int")) for x in ("_blocks", "_chunks")]
+    columns = ["cluster", "text_id", "root", "shingles"]
+    asked = placed.where("root != _main").select(*columns, F.lit(True).alias("query"), own[0].alias("_b"), every[1].alias("_c"))
+    others = placed.select(*columns, F.lit(False).alias("query"), every[0].alias("_b"), own[1].alias("_c"))
+    dealt = asked.union(others).withColumn("block", F.explode("_b")).withColumn("chunk", F.explode("_c")).drop("_b", "_c")
+    return dealt.groupBy("cluster", "block", "chunk").applyInArrow(
+        lambda table: _compare_block(table, similarity), "a bigint, b bigint")
+
+
 def similar_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Enough links (a, b) between similar sets to join every group of linked texts."""
     members = cut_lineage(signatures(sets))
@@ -185,9 +242,7 @@ def similar_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
               .select("bucket", "text_id", F.coalesce("root", "text_id").alias("root")))
     split = placed.groupBy("bucket").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
     split = cut_lineage(placed.join(split.select("bucket"), "bucket"))
-    left, right = (split.select("bucket", F.col("text_id").alias(x), F.col("root").alias(f"_{x}")) for x in "ab")
-    more = left.join(right, "bucket").where("_a < _b").select("a", "b").distinct()
-    return links.union(similar_pairs(more, sets, similarity))
+    return links.union(links_between_groups(split, sets, similarity))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,9 +66,9 @@ class CharacterModels(NamedTuple):
 def fit_character_models(samples: DataFrame) -> CharacterModels:
     """Fit both models on labelled strings: columns ``value`` and ``secret`` (boolean).
 
-    Only counts of character pairs reach the driver. Pairs never seen have the
-    probability of a uniform choice of 64 characters among ten observations,
-    so the models also stand when one label is absent.
+    Only counts of character pairs reach the driver. Rare pairs lean on the
+    frequency of the second character, and that on a uniform choice of 64
+    characters, so the models also stand when one label is absent.
     """
     letters = F.split("value", "")
     pairs = samples.where(F.char_length("value") > 1).select("secret", F.explode(F.arrays_zip(
@@ -75,12 +76,15 @@ def fit_character_models(samples: DataFrame) -> CharacterModels:
         F.slice(letters, F.lit(2), F.size(letters) - 1).alias("b"))).alias("pair"))
     counts = pairs.groupBy("secret", F.ascii("pair.a").alias("a"), F.ascii("pair.b").alias("b")).count()
     seen = {(r["secret"], r["a"], r["b"]): r["count"] for r in counts.where(f"a < {_CODES} and b < {_CODES}").collect()}
-    total: dict[tuple[bool, int], int] = {}
-    for (secret, a, _), n in seen.items():
-        total[secret, a] = total.get((secret, a), 0) + n
+    after, single, every = Counter(), Counter(), Counter()
+    for (secret, a, b), n in seen.items():
+        after[secret, a] += n
+        single[secret, b] += n
+        every[secret] += n
 
     def log_chance(secret: bool, a: int, b: int) -> float:
-        return math.log((seen.get((secret, a, b), 0) + 10 / 64) / (total.get((secret, a), 0) + 10))
+        alone = (single[secret, b] + 0.5) / (every[secret] + 32)
+        return math.log((seen.get((secret, a, b), 0) + 10 * alone) / (after[secret, a] + 10))
 
     return CharacterModels([round(log_chance(True, a, b) - log_chance(False, a, b), 4)
                             for a in range(_CODES) for b in range(_CODES)])
@@ -109,7 +113,8 @@ def find_secrets(documents: DataFrame, models: CharacterModels) -> DataFrame:
 
     A span has start, end (code points, end exclusive), kind and value. A null
     text counts as empty and has no spans. Random strings that overlap a known
-    format aren't listed again. Columns of these names are replaced.
+    format aren't listed again, and only strings with both letters and digits
+    count as random. Columns of these names are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = documents.withColumn("base", base_spans(text)).withColumn(
@@ -117,7 +122,8 @@ def find_secrets(documents: DataFrame, models: CharacterModels) -> DataFrame:
 
     def random(span: Column) -> Column:
         apart = F.forall("base", lambda known: (known["end"] <= span["start"]) | (known["start"] >= span["end"]))
-        return apart & (models.score(span["value"]) >= MARGIN)
+        mixed = span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]")
+        return apart & mixed & (models.score(span["value"]) >= MARGIN)
 
     return found.withColumn("secrets", F.array_sort(F.concat("base", F.filter("secrets", random))))
 

@@ -5,7 +5,7 @@ from tests.oracle import assert_same
 from wattlane.plans import ingest as I
 from wattlane.plans import weather as Wj
 from wattlane.sinks import store
-from wattlane.sources import ingest
+from wattlane.sources import delivered, ingest, tables
 
 
 def test_history_matches_reference_sql(spark, data_dir, duck_con, tmp_path):
@@ -56,3 +56,18 @@ def test_store_publishes_newest(spark, tmp_path):
     assert store.read_table(spark, root).count() == 5
     with pytest.raises(FileNotFoundError):
         store.read_table(spark, str(tmp_path / "none"))
+
+
+def test_empty_history_is_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], tables.SCHEMAS["meter_readings"]).write.parquet(str(tmp_path / "meter_readings.parquet"))
+    assert I.ingest_history(spark, str(tmp_path), out=str(tmp_path / "h")).count() == 0
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    rows = "site_id,note,building_id,floor_count,primary_use,square_feet,year_built\n3,x,77,,Office,1000,1990\n"
+    (tmp_path / "building_meta.csv").write_text(rows)
+    got = delivered.read_csv_table(spark, str(tmp_path), "building_meta").first()
+    assert (got.site_id, got.building_id, got.square_feet, got.year_built, got.floor_count) == (3, 77, 1000, 1990, None)
+    (tmp_path / "submission_template.csv").write_text("row_id\n1\n")
+    with pytest.raises(ValueError, match="meter_reading"):
+        delivered.read_csv_table(spark, str(tmp_path), "submission_template")

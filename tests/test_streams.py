@@ -38,6 +38,18 @@ def test_daily_usage_query(spark, data_dir, duck_con, tmp_path):
     assert_same(streams.stream_daily_usage(spark, data_dir, out=str(tmp_path / "q")), duck_con, DAILY_SQL)
 
 
+def test_daily_usage_of_a_table_folder_in_another_time_zone(spark, data_dir, duck_con, tmp_path):
+    feed = tmp_path / "feed"
+    _slices(os.path.join(data_dir, "meter_readings.parquet"), str(feed / "meter_readings.parquet"), "part", 4)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = streams.stream_daily_usage(spark, str(feed), out=str(tmp_path / "job"), files_per_trigger=1)
+        assert_same(got, duck_con, DAILY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_outage_alerts_match_batch_runs(spark, data_dir, duck_con, tmp_path):
     feed = str(tmp_path / "feed")
     src = os.path.join(data_dir, "meter_readings.parquet")

@@ -68,13 +68,10 @@ def building_age(buildings: DataFrame) -> DataFrame:
 
 def target_stats(readings: DataFrame, value: str = "meter_reading", key: str = "building_id") -> DataFrame:
     """Mean, exact median, min, max and sample std of ln(1 + reading) per building."""
-    from wattlane.operators.ranks import exact_quantiles
     y = readings.select(key, log1p_safe(value).alias("_y"))
-    basic = y.groupBy(key).agg(F.avg("_y").alias("building_mean"), F.min("_y").alias("building_min"),
-                               F.max("_y").alias("building_max"), F.stddev_samp("_y").alias("building_std"))
-    med = exact_quantiles(y, [key], "_y", {"building_median": 0.5}).drop("n")
-    return basic.join(med, key, "left").select(key, "building_mean", "building_median", "building_min",
-                                               "building_max", "building_std")
+    return y.groupBy(key).agg(F.avg("_y").alias("building_mean"), F.median("_y").alias("building_median"),
+                              F.min("_y").alias("building_min"), F.max("_y").alias("building_max"),
+                              F.stddev_samp("_y").alias("building_std"))
 
 
 def target_encode(rows: DataFrame, stats: DataFrame, key: str = "building_id") -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlane.operators import joins, ranks
+from wattlane.operators import joins
 from wattlane.operators import blend as B
 from wattlane.plans import cleaning, forecasts
 from wattlane.plans import weather as weather_jobs
+from wattlane.session import cut_lineage
 from wattlane.sources import tables
 
 # Scale factor that turns a median absolute deviation into a standard deviation for normal data.
@@ -28,9 +29,10 @@ def robust_outliers(daily: DataFrame, keys, value: str, threshold: float) -> Dat
     group whose deviation is 0 flags nothing.
     """
     keys = list(keys)
-    med = ranks.exact_quantiles(daily, keys, value, {"series_median": 0.5}).drop("n")
+    daily = cut_lineage(daily)
+    med = daily.groupBy(keys).agg(F.median(value).alias("series_median"))
     dev = daily.join(med, keys).withColumn("_dev", F.abs(F.col(value) - F.col("series_median")))
-    mad = ranks.exact_quantiles(dev, keys, "_dev", {"series_mad": 0.5}).drop("n")
+    mad = dev.groupBy(keys).agg(F.median("_dev").alias("series_mad"))
     scored = dev.join(mad, keys).withColumn(
         "robust_z", F.when(F.col("series_mad") > 0,
                            (F.col(value) - F.col("series_median")) / (F.lit(MAD_TO_SD) * F.col("series_mad"))))

@@ -24,8 +24,8 @@ def ingest_history(spark: SparkSession, data_dir: str, out: str | None = None) -
     root = out or dataset_path(spark, data_dir, "history")
     valid, quarantine = ingest.validate_history(tables.readings(spark, data_dir))
     store.store_table(quarantine, f"{root}/quarantine")
-    store.store_table(valid, f"{root}/typed", partition_by=["meter"])
-    typed = store.read_table(spark, f"{root}/typed")
+    version = store.store_table(valid, f"{root}/typed", partition_by=["meter"])
+    typed = store.read_table(spark, f"{root}/typed", schema=valid.schema, version=version)
     return typed.select("building_id", F.col("meter").cast("int"), "ts", "meter_reading")
 
 
@@ -38,8 +38,9 @@ def ingest_weather(spark, data_dir, out: str | None = None):
     root = out or dataset_path(spark, data_dir, "weather")
     raw = tables.weather_raw(spark, data_dir, with_order=True)
     store.store_table(ingest.weather_report(raw), f"{root}/report")
-    store.store_table(W.weather_view(raw), f"{root}/typed", partition_by=["site_id"])
-    typed = store.read_table(spark, f"{root}/typed")
+    view = W.weather_view(raw)
+    version = store.store_table(view, f"{root}/typed", partition_by=["site_id"])
+    typed = store.read_table(spark, f"{root}/typed", schema=view.schema, version=version)
     return typed.select(F.col("site_id").cast("int"), "ts", *W.MEASURES)
 
 
@@ -47,8 +48,8 @@ def stage_store(spark, data_dir, out: str | None = None):
     """Store the ingested history partitioned by meter and reload it unchanged."""
     root = out or dataset_path(spark, data_dir, "stage")
     hist = ingest.validate_history(tables.readings(spark, data_dir))[0]
-    store.store_table(hist, f"{root}/history", partition_by=["meter"])
-    return store.read_table(spark, f"{root}/history").select(
+    version = store.store_table(hist, f"{root}/history", partition_by=["meter"])
+    return store.read_table(spark, f"{root}/history", schema=hist.schema, version=version).select(
         "building_id", F.col("meter").cast("int"), "ts", "meter_reading")
 
 

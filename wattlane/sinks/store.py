@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 
 def _new_version() -> str:
-    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return f"{time.strftime('%Y%m%d%H%M%S', time.gmtime(seconds))}-{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def store_table(df: DataFrame, root: str, partition_by=(), fmt: str = "parquet", options=None) -> str:
@@ -53,9 +54,15 @@ def current_path(spark: SparkSession, root: str) -> str:
     return f"{root}/data/{marker['version']}"
 
 
-def read_table(spark: SparkSession, root: str, schema=None, options=None) -> DataFrame:
-    """The newest published copy; partition columns are read from the folder names."""
-    marker = current_version(spark, root)
+def read_table(spark: SparkSession, root: str, schema=None, options=None, version: str | None = None) -> DataFrame:
+    """The newest published copy, or the given ``version``; partition columns are read from the folder names.
+
+    Jobs that return what they have stored pass the version they wrote, so that
+    another run's copy is never read instead. With ``schema``, a copy without
+    rows reads as an empty table.
+    """
+    marker = current_version(spark, root) if version is None else (
+        spark.read.parquet(f"{root}/versions").where(F.col("version") == version).first())
     if marker is None:
         raise FileNotFoundError(f"no published copy below {root}")
     reader = spark.read.format(marker["format"]).options(**(options or {}))

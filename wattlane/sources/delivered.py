@@ -7,6 +7,7 @@ parsed as zone-less values, and NaN (written as text) becomes NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from wattlane.sources.tables import SCHEMAS, nan_to_null
 
@@ -15,11 +16,19 @@ DELIVERED_TABLES = ("meter_readings", "weather_hourly", "forecast_requests", "bu
 
 
 def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One delivered table, ``<folder>/<name>.csv`` (a file or a folder of parts)."""
-    df = (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "FAILFAST")
-          .option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
-          .csv(f"{folder.rstrip('/')}/{name}.csv"))
-    return nan_to_null(df)
+    """One delivered table, ``<folder>/<name>.csv`` (a file or a folder of parts).
+
+    Columns are found by their names in the header, in any order; a missing one
+    raises ValueError, further ones are left out.
+    """
+    path, declared = f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name]
+    header = spark.read.option("header", True).csv(path).columns
+    if missing := [c for c in declared.names if c not in header]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    schema = T.StructType([declared[c] if c in declared.names else T.StructField(c, T.StringType()) for c in header])
+    df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+          .option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]").csv(path))
+    return nan_to_null(df.select(*declared.names))
 
 
 def read_csv_tables(spark: SparkSession, folder: str, names=DELIVERED_TABLES) -> dict[str, DataFrame]:

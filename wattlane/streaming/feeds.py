@@ -20,13 +20,24 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigge
                  glob: str | None = None) -> DataFrame:
     """A delivered table read as a file stream with its declared schema; NaN becomes NULL.
 
-    ``data_dir`` is watched for files named ``glob`` (default ``<name>.parquet``);
-    new files are picked up as they land.
+    Where ``<name>.parquet`` is a folder, its files are read. Otherwise
+    ``data_dir`` is watched for files named ``glob`` (default
+    ``<name>.parquet``). New files are picked up as they land.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return nan_to_null(reader.parquet(data_dir))
+    table = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if glob is None and _is_folder(spark, table):
+        return nan_to_null(reader.parquet(table))
+    return nan_to_null(reader.option("pathGlobFilter", glob or f"{name}.parquet").parquet(data_dir))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store Spark finds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
 
 
 def with_event_time(df: DataFrame, ts: str = "timestamp", out: str = "_event") -> DataFrame:
@@ -37,7 +48,7 @@ def with_event_time(df: DataFrame, ts: str = "timestamp", out: str = "_event") -
     time zone.
     """
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    return df.withColumn(out, F.to_utc_timestamp(F.col(ts).cast("timestamp"), tz))
+    return df.withColumn(out, F.from_utc_timestamp(F.col(ts).cast("timestamp"), tz))
 
 
 DAILY_SCHEMA = T.StructType([

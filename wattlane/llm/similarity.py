@@ -13,7 +13,7 @@ to both. Three steps find every link without comparing all pairs:
 3. Sets that meet are compared exactly. Each is first compared with its
    bucket's first set and its neighbour. Where a bucket's sets are still in
    different groups, those outside the largest group are queries against all
-   sets nearby, in blocks.
+   sets of the bucket, in blocks, with short parity bits ahead of the sets.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from wattlane.session import cut_lineage
 
 SIMILARITY = 0.75
 BROADCAST_ROWS = 2_000_000
-BLOCK_QUERIES = 512
 BLOCK_SETS = 2048
 _SINGLE_PARTS_BELOW = 64
 _CHUNK_ROWS = 60_000
@@ -176,58 +175,99 @@ def _signed(found: list[np.ndarray], owners: list[tuple[int, int]]) -> pa.Record
                                       ["bucket", "text_id"])
 
 
-def _compare_block(table: pa.Table, similarity: float) -> pa.Table:
-    """Links of the block's queries to its other sets, one for each group that those belong to."""
-    query = table.column("query").to_numpy()
-    ids, roots = table.column("text_id").to_numpy(), table.column("root").to_numpy()
-    lists = table.column("shingles").combine_chunks()
-    values, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
-    sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    asked, others = np.flatnonzero(query), np.flatnonzero(~query)
-    sizes = np.array([len(sets[i]) for i in asked])
-    if not len(asked):
-        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-    # For each shingle of the queries, where its owners stand.
-    values = np.concatenate([sets[i] for i in asked])
-    owners = np.repeat(np.arange(len(asked)), sizes)[np.argsort(values, kind="stable")]
-    known, counts = np.unique(values, return_counts=True)
-    first = np.cumsum(counts) - counts
-    found = {}
-    for other in others:
-        at = np.minimum(np.searchsorted(known, sets[other]), len(known) - 1)
-        at = at[known[at] == sets[other]]
-        n = counts[at]
-        hits = np.repeat(first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        both = np.bincount(owners[hits], minlength=len(asked))
-        alike = both * 100 >= (sizes + len(sets[other]) - both) * round(similarity * 100)
-        for i in np.flatnonzero(alike & (roots[asked] != roots[other])):
-            found[ids[asked[i]], roots[other]] = ids[other]
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array(list(found.values()), pa.int64())})
+def _parity(values: np.ndarray) -> bytes:
+    """One bit per cell of the hash domain: whether the set has an odd number of shingles there.
+
+    Every bit in which two sets differ stands for at least one shingle that only one of them has.
+    """
+    cells = 2 << max(int(len(values) - 1).bit_length(), 6)
+    counts = np.bincount((values & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def parities(sets: DataFrame) -> DataFrame:
+    """``text_id``, ``size`` and ``parity`` (a thirtieth of the set's own bytes) of every set."""
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+            short = [_parity(values[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(bounds), pa.int32()), pa.array(short, pa.binary())],
+                ["text_id", "size", "parity"])
+
+    return sets.select("text_id", "shingles").mapInArrow(shorten, "text_id bigint, size int, parity binary")
+
+
+def _parity_rows(parts: list[bytes]) -> np.ndarray:
+    """Parity bits as columns of 64-bit words, longer ones folded to the length of the shortest."""
+    length = min(map(len, parts))
+    rows = [np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, length // 8), axis=0) for x in parts]
+    return np.ascontiguousarray(np.stack(rows, axis=1))
+
+
+def _near_pairs(ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, words: np.ndarray, asked: int,
+                similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of the first ``asked`` sets with later ones of other groups that may be similar by their parities."""
+    found = []
+    step = max(1, 200_000 // len(ids))
+    for start in range(0, asked, step):
+        stop = min(start + step, asked)
+        apart = np.zeros((stop - start, len(ids) - start), np.int32)
+        for line in words:
+            apart += np.bitwise_count(line[start:stop, None] ^ line[None, start:])
+        # Sets of a and b shingles and similarity s differ in at most (a + b)(1 - s) / (1 + s).
+        both = sizes[start:stop, None] + sizes[None, start:]
+        near = apart * (1 + similarity) <= both * (1 - similarity) + 1e-6
+        i, j = np.nonzero(near & (roots[start:stop, None] != roots[None, start:]))
+        found.append((ids[start + i], ids[start + j]))
+    return tuple(np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in (0, 1))
 
 
 def links_between_groups(split: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links between texts of one bucket that still belong to different groups.
 
-    ``split`` has bucket, text_id and root (group). Buckets that share texts
-    form a cluster. Its largest group holds most of its texts; the others are
-    queries, compared in blocks of bounded size with all texts of the cluster.
+    ``split`` has bucket, text_id and root (group). In every bucket, texts
+    outside its largest group are queries against all of its texts. Short
+    parities rule out nearly all pairs that aren't similar; the others are
+    compared exactly. Large buckets are dealt out in blocks of bounded size.
     """
-    clusters = connected(first_partners(split)).select(F.col("node").alias("text_id"), F.col("root").alias("cluster"))
-    placed = cut_lineage(split.select("text_id", "root").distinct().join(clusters, "text_id"))
-    groups = placed.groupBy("cluster", "root").count()
-    plan = groups.groupBy("cluster").agg(
+    groups = split.groupBy("bucket", "root").count()
+    plan = groups.groupBy("bucket").agg(
         F.max_by("root", F.struct("count", "root")).alias("_main"),
         F.ceil(F.sum("count") / BLOCK_SETS).cast("int").alias("_chunks"),
-        F.ceil((F.sum("count") - F.max("count")) / BLOCK_QUERIES).cast("int").alias("_blocks"))
-    placed = placed.join(plan, "cluster").join(sets, "text_id")
-    every = [F.sequence(F.lit(0), F.col(x) - 1) for x in ("_blocks", "_chunks")]
-    own = [F.array(F.pmod(F.xxhash64("text_id"), F.col(x)).cast("int")) for x in ("_blocks", "_chunks")]
-    columns = ["cluster", "text_id", "root", "shingles"]
-    asked = placed.where("root != _main").select(*columns, F.lit(True).alias("query"), own[0].alias("_b"), every[1].alias("_c"))
-    others = placed.select(*columns, F.lit(False).alias("query"), every[0].alias("_b"), own[1].alias("_c"))
-    dealt = asked.union(others).withColumn("block", F.explode("_b")).withColumn("chunk", F.explode("_c")).drop("_b", "_c")
-    return dealt.groupBy("cluster", "block", "chunk").applyInArrow(
-        lambda table: _compare_block(table, similarity), "a bigint, b bigint")
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK_SETS).cast("int").alias("_blocks"))
+    block, chunk = (F.pmod(F.xxhash64("text_id"), F.col(x)).cast("int") for x in ("_blocks", "_chunks"))
+    asked = F.col("root") != F.col("_main")
+
+    def place(block, chunk, query):
+        return F.struct(block.alias("block"), chunk.alias("chunk"), query.alias("query"))
+
+    as_query = F.transform(F.sequence(F.lit(0), F.col("_chunks") - 1), lambda c: place(block, c, F.lit(True)))
+    as_other = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda b: place(b, chunk, F.lit(False)))
+    places = (F.when(F.col("_chunks") == 1, F.array(place(F.lit(0), F.lit(0), asked)))
+              .when(asked, F.concat(as_query, as_other)).otherwise(as_other))
+    dealt = split.join(plan, "bucket").select("bucket", "text_id", "root", F.explode(places).alias("_p"))
+    short = cut_lineage(parities(sets.join(split.select("text_id").distinct(), "text_id")))
+    member = F.struct("_p.query", "text_id", "root", "size", "parity")
+    blocks = dealt.join(short, "text_id").groupBy("bucket", "_p.block", "_p.chunk").agg(F.collect_list(member).alias("members"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            bounds = lists.offsets.to_numpy().tolist()
+            query, ids, roots, sizes = (lists.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+            parity, found = lists.values.field(4), []
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                order = a + np.argsort(~query[a:b], kind="stable")
+                words = _parity_rows(parity.take(pa.array(order)).to_pylist())
+                found.append(_near_pairs(ids[order], roots[order], sizes[order], words, int(query[a:b].sum()), similarity))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)], ["a", "b"])
+
+    near = blocks.select("members").mapInArrow(compare, "a bigint, b bigint")
+    near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return similar_pairs(cut_lineage(near), sets, similarity)
 
 
 def similar_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -23,6 +23,26 @@ def test_gbt_folds_beat_mean(gbt_fits):
         assert 1 <= x.n_rounds <= 20
 
 
+def test_series_means_ignore_the_held_out_fold(spark):
+    def means(held_out):
+        rows = [(1, 0, 0, held_out), (1, 0, 1, 2.0), (1, 0, 2, 4.0), (2, 0, 0, held_out)]
+        table = spark.createDataFrame(rows, "building_id int, meter int, fold int, target double")
+        return {r.building_id: (r.series_mean_0, r.series_mean_1) for r in Mo.series_means(table, "fold", [0, 1]).collect()}
+
+    before, after = means(6.0), means(60.0)
+    assert before == {1: (3.0, 5.0), 2: (None, 6.0)}
+    assert after[1][0] == 3.0 and after[2][0] is None and after[1][1] == 32.0
+
+
+def test_input_version_follows_the_files(spark, tmp_path):
+    for name in Mo.INPUT_TABLES:
+        spark.range(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = Mo.input_version(spark, str(tmp_path))
+    assert Mo.input_version(spark, str(tmp_path)) == before
+    spark.range(5).write.mode("append").parquet(str(tmp_path / "weather_hourly.parquet"))
+    assert Mo.input_version(spark, str(tmp_path)) != before
+
+
 def test_best_rounds_patience():
     assert M.best_rounds([5, 4, 3, 3.5, 2.9], patience=50) == 5
     assert M.best_rounds([5, 4, 3, 3.5, 3.6, 3.7, 2.0], patience=2) == 3

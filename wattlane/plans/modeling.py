@@ -9,6 +9,8 @@ fit reads a plain Parquet table instead of re-running the feature plan.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,19 +30,33 @@ CATEGORICAL = ("site_id", "use_code", "wind_direction", "cloud_coverage", "seaso
 # Categorical inputs that gap filling can leave between their reported steps are put back on them:
 # wind direction is reported in steps of 10 degrees.
 CATEGORY_STEPS = {"wind_direction": 10}
-GBT_SPEC = M.FeatureSpec(NUMERIC, CATEGORICAL)
+GBT_SPEC = M.FeatureSpec(NUMERIC, CATEGORICAL, by_fold=("series_mean",))
 # Second model family: categoricals with learned vectors, scaled numerics.
 FM_CATEGORICAL = ("building_id", "site_id", "use_code", "meter", "hour", "weekday", "month")
 FM_NUMERIC = ("log_square_feet", "age", "air_temperature", "dew_temperature", "wind_speed")
 GBT_FOLDS = 5
 FM_FOLDS = 4
-# Stage tables and fitted models of this application, by (application, data folder, settings):
+INPUT_TABLES = ("meter_readings", "building_meta", "weather_hourly", "forecast_requests")
+# Stage tables and fitted models of this application, by (application, data folder, input files, settings):
 # the jobs below share one fit instead of refitting the same models.
 _FITTED: dict = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, *parts):
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *parts)
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_version(spark, data_dir), *parts)
+
+
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Number, size and latest change of the input tables' files; differs once a table is rewritten."""
+    files_of_tables = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{data_dir}/{name}.parquet" for name in INPUT_TABLES])
+    return tuple(files_of_tables.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
+
+
+def series_means(rows: DataFrame, fold_col: str, folds) -> DataFrame:
+    """Per series, ``series_mean_<fold>``: its mean target over the rows outside each fold."""
+    return rows.groupBy("building_id", "meter").agg(
+        *[F.avg(F.when(F.col(fold_col) != f, F.col(TARGET))).alias(f"series_mean_{f}") for f in folds])
 
 
 def _prepare(df: DataFrame, keep) -> DataFrame:
@@ -50,15 +66,13 @@ def _prepare(df: DataFrame, keep) -> DataFrame:
         return x.cast("bigint").cast("string").alias(c)
 
     cats = [category(c) for c in CATEGORICAL]
-    nums = [F.coalesce(F.col(c).cast("double"), F.lit(M.MISSING)).alias(c) for c in NUMERIC]
+    numeric = [c for c in NUMERIC if c not in GBT_SPEC.by_fold]
+    numeric += [f"{c}_{f}" for c in GBT_SPEC.by_fold for f in range(GBT_FOLDS)]
+    nums = [F.coalesce(F.col(c).cast("double"), F.lit(M.MISSING)).alias(c) for c in numeric]
     extra = [F.col(c).cast("string").alias(f"fm_{c}") for c in ("building_id", "meter")]
     return df.select(*keep, *nums, *cats, *extra)
 
 
-def _with_series_mean(rows: DataFrame, series_stats: DataFrame) -> DataFrame:
-    return rows.join(series_stats, ["building_id", "meter"], "left")
-
-
 def training_tables(spark: SparkSession, data_dir: str):
     """(training rows with contiguous and stratified folds, request rows), both stored as stage tables."""
     key = _memo(spark, data_dir, "tables")
@@ -71,15 +85,14 @@ def _training_tables(spark: SparkSession, data_dir: str):
     root = dataset_path(spark, data_dir, "model_inputs")
     hist, req = repair.build_tables(spark, data_dir, impute_models=False)
     hist = hist.where(F.col(TARGET).isNotNull())
-    series_stats = hist.groupBy("building_id", "meter").agg(F.avg(TARGET).alias("series_mean"))
-    series_stats = repair.materialize(series_stats, f"{root}/series_stats")
-    hist = _with_series_mean(hist, series_stats)
     hist = splits.contiguous_folds(hist, "meter", "timestamp", "building_id", GBT_FOLDS)
     hist = hist.withColumnRenamed("fold", "cfold")
     hist = splits.stratified_folds(hist, ["meter", "building_id"], "timestamp", FM_FOLDS, seed=666)
     hist = hist.withColumnRenamed("fold", "sfold")
-    train = _prepare(hist, [*ROW_KEYS, TARGET, "cfold", "sfold"])
-    reqs = _prepare(_with_series_mean(req, series_stats), ["row_id", *ROW_KEYS])
+    means = repair.materialize(series_means(hist, "cfold", range(GBT_FOLDS)), f"{root}/series_means")
+    series_key = ["building_id", "meter"]
+    train = _prepare(hist.join(means, series_key, "left"), [*ROW_KEYS, TARGET, "cfold", "sfold"])
+    reqs = _prepare(req.join(means, series_key, "left"), ["row_id", *ROW_KEYS])
     return (repair.materialize(train, f"{root}/train"), repair.materialize(reqs, f"{root}/requests"))
 
 
@@ -143,22 +156,21 @@ def select_important(spark, data_dir, min_splits: int = 3):
     return imp.where(F.col("split_count") > min_splits).select("meter", "feature")
 
 
-def _predict_requests(spark, data_dir, fits, reqs) -> DataFrame:
+def _scored_requests(fits, reqs) -> DataFrame:
+    """row_id and predicted reading, at least 0, of the requests whose meter has models."""
     by_meter: dict = {}
     for x in sorted(fits, key=lambda f: (f.meter, f.fold)):
         by_meter.setdefault(x.meter, []).append(x.model)
     logp = M.ensemble_predict(reqs, by_meter, keep=("row_id",))
-    preds = logp.select("row_id", F.expm1("log_pred").alias("meter_reading"))
-    template = tables.template(spark, data_dir)
-    out = template.join(preds.withColumnRenamed("meter_reading", "_p"), "row_id", "left")
-    value = F.coalesce("_p", F.col("meter_reading"))
-    return out.select("row_id", F.when(value < 0, F.lit(0.0)).otherwise(value).alias("meter_reading"))
+    return logp.select("row_id", F.greatest(F.expm1("log_pred"), F.lit(0.0)).alias("meter_reading"))
 
 
 def ensemble_predict(spark, data_dir, settings: M.GbtSettings = M.GbtSettings()):
     """Requests scored by every fold model of their meter, averaged in log space, in the template."""
     fits, reqs = fitted_gbts(spark, data_dir, settings)
-    return _predict_requests(spark, data_dir, fits, reqs)
+    scored = _scored_requests(fits, reqs).withColumnRenamed("meter_reading", "_p")
+    out = tables.template(spark, data_dir).join(scored, "row_id", "left")
+    return out.select("row_id", F.greatest(F.coalesce("_p", "meter_reading"), F.lit(0.0)).alias("meter_reading"))
 
 
 def train_and_predict(spark, data_dir, settings: M.GbtSettings = M.GbtSettings(), out: str | None = None):
@@ -166,7 +178,8 @@ def train_and_predict(spark, data_dir, settings: M.GbtSettings = M.GbtSettings()
 
     Writes below ``out``: the model files and their manifest, the per-fold
     and cross-validated RMSE, and the forecast CSV ordered by row id. Returns
-    one row per request.
+    one row per request; a request for a meter without history gets the mean
+    of the whole cleaned history (in log space).
     """
     root = out or dataset_path(spark, data_dir, "train_and_predict")
     fits, reqs = fitted_gbts(spark, data_dir, settings)
@@ -175,10 +188,12 @@ def train_and_predict(spark, data_dir, settings: M.GbtSettings = M.GbtSettings()
     scores = M.fits_table(spark, fits)
     store.store_table(scores, f"{root}/fold_scores")
     store.store_table(M.cv_summary(scores), f"{root}/cv_summary")
-    forecast = _predict_requests(spark, data_dir, fits, reqs)
-    requests = tables.requests(spark, data_dir).select("row_id")
-    published = files.write_forecast_csv(forecast.join(requests, "row_id", "left_semi"), f"{root}/forecast")
-    return published
+    train, _ = training_tables(spark, data_dir)
+    usual = math.expm1(train.agg(F.avg(TARGET)).first()[0] or 0.0)
+    scored = _scored_requests(fits, reqs)
+    forecast = tables.requests(spark, data_dir).select("row_id").join(scored, "row_id", "left").fillna(
+        usual, ["meter_reading"])
+    return files.write_forecast_csv(forecast, f"{root}/forecast")
 
 
 def tune_segments(spark, data_dir, n_trials: int = 20, seed: int = 0, sample: int = 100_000,
@@ -188,8 +203,11 @@ def tune_segments(spark, data_dir, n_trials: int = 20, seed: int = 0, sample: in
     picked = series.sample_rows(train.select(*ROW_KEYS), ROW_KEYS, sample, seed)
     rows = train.join(picked, ROW_KEYS, "left_semi").drop("cfold", "sfold")
     rows = splits.contiguous_folds(rows, "meter", "timestamp", "building_id", GBT_FOLDS)
+    # The sample has folds of its own, so its series means are made anew without the held-out one.
+    means = series_means(rows, "fold", [0]).fillna(M.MISSING)
+    rows = rows.drop(*[f"series_mean_{f}" for f in range(GBT_FOLDS)]).join(means, ["building_id", "meter"])
     trials = M.sample_settings(n_trials, seed, max_rounds)
-    return M.tune(rows, GBT_SPEC, TARGET, _segments(train), trials, hold_out=0)
+    return M.tune(rows, GBT_SPEC.for_fold(0), TARGET, _segments(train), trials, hold_out=0)
 
 
 def fitted_fms(spark, data_dir, settings: M.FmSettings = M.FmSettings()):

@@ -109,12 +109,17 @@ def test_score_sequences_query(spark, data_dir, duck_con):
     assert len(rows) == n and all(r.meter_reading >= 0 for r in rows)
 
 
-def test_sample_rows_refines_the_edge_bucket(spark, data_dir):
+@pytest.mark.parametrize("n", [0, 1, 777, 9_999])
+def test_sample_is_the_rows_with_the_smallest_hashes(spark, n):
     from wattlane.operators import series
-    from wattlane.sources import tables
-    view = series.series_view(tables.readings(spark, data_dir))
-    keys = ["building_id", "meter", "timestamp"]
-    fine = series.sample_rows(view, keys, 777, seed=3, n_buckets=16, edge_rows=10)
-    coarse = series.sample_rows(view, keys, 777, seed=3)
-    assert fine.count() == 777
-    assert fine.exceptAll(coarse).count() == 0
+    rows = spark.range(10_000).select("id", (F.col("id") % 7).alias("other"))
+    got = [r.id for r in series.sample_rows(rows, ["id"], n, seed=3).collect()]
+    ordered = rows.orderBy(series._uniform_hash(["id"], 3), "id").limit(n)
+    assert sorted(got) == sorted(r.id for r in ordered.collect())
+
+
+def test_sample_holds_when_one_key_repeats(spark):
+    from wattlane.operators import series
+    rows = spark.range(5000).select(F.when(F.col("id") < 4000, 1).otherwise(F.col("id")).alias("id"))
+    for n in (10, 2500, 4900):
+        assert series.sample_rows(rows, ["id"], n).count() == n

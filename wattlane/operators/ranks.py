@@ -21,7 +21,7 @@ def average_rank(df: DataFrame, part, value: str, out: str = "rank") -> DataFram
 
 
 def average_rank_large(df: DataFrame, part, value: str, out: str = "rank",
-                       slice_rows: int = 1_000_000) -> DataFrame:
+                       slice_rows: int = 1_000_000, repeats: str | None = None) -> DataFrame:
     """Exact average ranks for groups of any size, without one task per group.
 
     Ranks come from :func:`value_positions` (distinct values with their
@@ -29,7 +29,7 @@ def average_rank_large(df: DataFrame, part, value: str, out: str = "rank",
     positions s .. s + c - 1 gets rank s + (c + 1) / 2. Nulls get a null rank.
     """
     part = list(part)
-    pos = value_positions(df, part, value, slice_rows)
+    pos = value_positions(df, part, value, slice_rows, repeats=repeats)
     ranked = pos.select(*part, value, (F.col("_start") + (F.col("_c") + 1) / 2.0).alias(out))
     return df.join(ranked, part + [value], "left")
 
@@ -37,16 +37,24 @@ def average_rank_large(df: DataFrame, part, value: str, out: str = "rank",
 def spearman(df: DataFrame, part, x: str, y: str) -> DataFrame:
     """Rank correlation of ``x`` and ``y`` per group over rows having both.
 
-    Returns the group keys, ``n_pairs`` and ``spearman``; null when either
-    rank column is constant or fewer than two pairs exist.
+    Equal pairs are counted first and stored, so ``df`` is computed once and
+    both rankings read the counted pairs. Returns the group keys, ``n_pairs``
+    and ``spearman``; null when either column is constant or fewer than two
+    pairs exist.
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*part, x, y)
-    ranked = average_rank_large(average_rank_large(pairs, part, x, "_rx"), part, y, "_ry")
+    pairs = cut_lineage(df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(*part, x, y)
+                        .agg(F.count(F.lit(1)).alias("_pairs")))
+    ranked = average_rank_large(pairs, part, x, "_rx", repeats="_pairs")
+    ranked = average_rank_large(ranked, part, y, "_ry", repeats="_pairs")
     agg = ranked.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.covar_samp("_rx", "_ry").alias("_cov"),
-        F.stddev_samp("_rx").alias("_sx"), F.stddev_samp("_ry").alias("_sy"))
-    rho = F.when((F.col("n_pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
-                 F.col("_cov") / (F.col("_sx") * F.col("_sy")))
+        F.sum("_pairs").alias("n_pairs"), (F.min("_rx") < F.max("_rx")).alias("_x_varies"),
+        (F.min("_ry") < F.max("_ry")).alias("_y_varies"),
+        *[F.sum(F.col("_pairs") * F.col(a) * F.col(b)).alias(out)
+          for a, b, out in (("_rx", "_ry", "_xy"), ("_rx", "_rx", "_xx"), ("_ry", "_ry", "_yy"))])
+    # Average ranks of n rows always have the mean (n + 1) / 2.
+    middle = F.col("n_pairs") * F.pow((F.col("n_pairs") + 1) / 2, 2)
+    rho = F.when(F.col("_x_varies") & F.col("_y_varies"),
+                 (F.col("_xy") - middle) / F.sqrt((F.col("_xx") - middle) * (F.col("_yy") - middle)))
     return agg.select(*part, "n_pairs", rho.alias("spearman"))
 
 
@@ -78,9 +86,10 @@ def with_count_below(df: DataFrame, sorted_cuts: str, value: str, n_cuts: int, o
 
 
 def value_positions(df: DataFrame, part, value: str, slice_rows: int = 1_000_000,
-                    max_slices: int = 4096) -> DataFrame:
+                    max_slices: int = 4096, repeats: str | None = None) -> DataFrame:
     """Distinct values per group with their count ``_c``, 0-based start position ``_start``
-    and the group's number of non-null values ``_n``.
+    and the group's number of non-null values ``_n``. Each row counts once, or
+    as often as its column ``repeats`` says.
 
     A group can hold a large share of the table, so it is never sorted in
     one task: a group with more than ``slice_rows`` distinct values is cut
@@ -93,7 +102,7 @@ def value_positions(df: DataFrame, part, value: str, slice_rows: int = 1_000_000
     """
     part = list(part)
     counts = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(*part, value)
-                         .agg(F.count(F.lit(1)).alias("_c")))
+                         .agg((F.sum(repeats) if repeats else F.count(F.lit(1))).alias("_c")))
     sizes = counts.groupBy(*part).agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"))
     widest = sizes.agg(F.max("_d")).first()[0] or 0
     n_slices = min(max_slices, max(1, -(-widest // slice_rows)))

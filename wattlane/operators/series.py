@@ -55,57 +55,26 @@ def _uniform_hash(key_cols, seed: int):
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
-def sample_rows(df: DataFrame, key_cols, n: int, seed: int = 0, n_buckets: int = 4096,
-                edge_rows: int = 1_000_000) -> DataFrame:
+def sample_rows(df: DataFrame, key_cols, n: int, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, fixed by the seed and the row keys.
 
     Each row gets a hash of its key and the seed; the sample is the ``n``
-    rows with the smallest hashes. The hash range is cut into buckets and
-    only the bucket counts reach the driver: buckets wholly below the cut are
-    kept, and the one bucket the cut falls in is cut again into sub-buckets,
-    until it holds at most ``edge_rows`` rows; only those rows are ordered.
-    The choice does not depend on partitioning or row order. The hashed
-    input is stored once as a stage table, since every refinement pass and
-    the final selection read it.
+    rows with the smallest hashes. The number of rows tells about where the
+    n-th smallest hash lies, so only rows below a limit slightly above it are
+    stored, and only those close to it are ordered. The choice does not
+    depend on partitioning or row order.
     """
-    hashed = cut_lineage(df.withColumn("_h", _uniform_hash(key_cols, seed)))
-    top = 1 << 63
-
-    def in_range(a: int, z: int):
-        cond = F.col("_h") >= F.lit(a)
-        return cond if z >= top else cond & (F.col("_h") < F.lit(z))
-
-    lo, hi, need = 0, top, n
-    kept = []
-    while need > 0:
-        span = max(1, -(-(hi - lo) // n_buckets))
-        inside = hashed.where(in_range(lo, hi))
-        bucket = F.expr(f"(_h - {lo}L) div {span}L")
-        counts = sorted((r[0], r[1]) for r in inside.groupBy(bucket.alias("_b")).count().collect())
-        total, edge = 0, None
-        for b, c in counts:
-            if total + c > need:
-                edge = (b, c)
-                break
-            total += c
-        if edge is None:
-            kept.append((lo, hi))
-            need = 0
+    total = df.count()
+    if total <= n:
+        return df
+    top, spread = 1 << 63, 8 * (int(n ** 0.5) + 1)
+    hashed, h = df.withColumn("_h", _uniform_hash(key_cols, seed)), F.col("_h")
+    while True:
+        low, high = (max(-1, min(top * (n + step) // total, top - 1)) for step in (-spread, spread))
+        few = cut_lineage(hashed.where(h <= high))
+        sure, found = few.agg(F.count_if(h <= low), F.count(F.lit(1))).first()
+        if sure <= n <= found:
             break
-        b, c = edge
-        kept.append((lo, lo + b * span))
-        need -= total
-        lo, hi = lo + b * span, min(hi, lo + (b + 1) * span)
-        if c <= edge_rows or span == 1:
-            break
-    cols = df.columns
-    cond = F.lit(False)
-    for a, z in kept:
-        if z > a:
-            cond = cond | in_range(a, z)
-    whole = hashed.where(cond).select(*cols)
-    if need <= 0:
-        return whole
-    edge_part = (hashed.where(in_range(lo, hi))
-                 .orderBy("_h", *key_cols).limit(need).select(*cols))
-    return whole.unionByName(edge_part)
+        spread *= 8
+    edge = few.where(h > low).orderBy("_h", *key_cols).limit(n - sure)
+    return few.where(h <= low).unionByName(edge).select(*df.columns)

@@ -83,7 +83,7 @@ def training_tables(spark: SparkSession, data_dir: str):
 
 def _training_tables(spark: SparkSession, data_dir: str):
     root = dataset_path(spark, data_dir, "model_inputs")
-    hist, req = repair.build_tables(spark, data_dir, impute_models=False)
+    hist, req = repair.build_tables(spark, data_dir)
     hist = hist.where(F.col(TARGET).isNotNull())
     hist = splits.contiguous_folds(hist, "meter", "timestamp", "building_id", GBT_FOLDS)
     hist = hist.withColumnRenamed("fold", "cfold")

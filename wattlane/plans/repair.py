@@ -128,7 +128,7 @@ def materialize(df: DataFrame, root: str) -> DataFrame:
     return store.read_table(df.sparkSession, root)
 
 
-def build_tables(spark: SparkSession, data_dir: str, impute_models: bool = False):
+def build_tables(spark: SparkSession, data_dir: str):
     """(history features, request features): cleaned history with its log target, and requests.
 
     The repaired panel and the per-building statistics feed both tables, so
@@ -138,7 +138,7 @@ def build_tables(spark: SparkSession, data_dir: str, impute_models: bool = False
     buildings = tables.buildings(spark, data_dir)
     root = dataset_path(spark, data_dir, "stages")
     stats = materialize(joins.target_stats(readings), f"{root}/target_stats")
-    panel = materialize(repair_weather(spark, data_dir, impute_models), f"{root}/weather_panel")
+    panel = materialize(repair_weather(spark, data_dir), f"{root}/weather_panel")
     view = series.series_view(readings)
     kept = quality.remove_flagged(quality.flag_bad_readings(view, buildings))
     hist = feature_rows(kept.withColumn("target", log1p_safe("meter_reading")), buildings, panel, stats)
@@ -146,13 +146,13 @@ def build_tables(spark: SparkSession, data_dir: str, impute_models: bool = False
     return hist, req
 
 
-def build_features(spark, data_dir, impute_models: bool = False, out: str | None = None):
+def build_features(spark, data_dir, out: str | None = None):
     """Store the history and request feature tables (partitioned by meter) and return the history one.
 
     Both tables drop the mostly missing floor count. The timestamp stays as
     a key for folds and joins; it is never a model input.
     """
-    hist, req = build_tables(spark, data_dir, impute_models)
+    hist, req = build_tables(spark, data_dir)
     root = out or dataset_path(spark, data_dir, "features")
     drop = ["floor_count"]
     store.store_table(hist.drop(*drop), f"{root}/history", partition_by=["meter"])

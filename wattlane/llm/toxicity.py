@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlane.llm.words import PUNCTUATION, find_words, text_slices
+from wattlane.llm.words import PUNCTUATION, TextSlice, beginnings, find_words, text_slices
 
 TRAINING_ROWS = 8000  # labelled documents the model is fitted on, at most
 FEATURE_WORDS = 200
+STEM_BYTES = 6
 GRADES = 4  # 0 clean, 1 to 3 toxic
 TOXIC_FROM = 0.5  # expected grade from which a document counts as toxic
 
@@ -44,6 +45,12 @@ def features_of(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.hstack([counts > 0, density]).astype(np.float64)
 
 
+def words_and_stems(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word and of its first six bytes, which inflected forms share, and the bounds of each text."""
+    found = find_words(part, PUNCTUATION)
+    return np.stack([found.hashes, beginnings(part, found, STEM_BYTES)], axis=1).ravel(), 2 * found.bounds
+
+
 def text_counts(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each text has each of the words, and how many words it has in all."""
     counts, sizes = np.zeros((len(column), len(words))), np.zeros(len(column))
@@ -51,13 +58,13 @@ def text_counts(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.nda
     likely = np.zeros(1 << 16, bool)
     likely[(words & np.uint64(0xFFFF)).astype(np.int64)] = True
     for part in text_slices(column):
-        found = find_words(part, PUNCTUATION)
-        at = np.flatnonzero(likely[(found.hashes & np.uint64(0xFFFF)).astype(np.int64)])
-        place = np.minimum(np.searchsorted(words, found.hashes[at]), max(len(words) - 1, 0))
-        hit = words[place] == found.hashes[at] if len(words) else np.zeros(0, bool)
-        line = np.searchsorted(found.bounds, at[hit], "right") - 1 + part.first
+        hashes, bounds = words_and_stems(part)
+        at = np.flatnonzero(likely[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
+        place = np.minimum(np.searchsorted(words, hashes[at]), max(len(words) - 1, 0))
+        hit = words[place] == hashes[at] if len(words) else np.zeros(0, bool)
+        line = np.searchsorted(bounds, at[hit], "right") - 1 + part.first
         np.add.at(counts, (line, place[hit]), 1)
-        sizes[part.first: part.first + len(found.bounds) - 1] = np.diff(found.bounds)
+        sizes[part.first: part.first + len(bounds) - 1] = np.diff(bounds)
     return counts, sizes
 
 
@@ -116,9 +123,9 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     def distinct_words(batches):
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                found = find_words(part, PUNCTUATION)
-                sets = [np.unique(found.hashes[a:b], return_counts=True)
-                        for a, b in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist())]
+                hashes, bounds = words_and_stems(part)
+                sets = [np.unique(hashes[a:b], return_counts=True)
+                        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, len(sets)), pa.array([w.astype("<u8").tobytes() for w, _ in sets], pa.binary()),
                      pa.array([n.astype("<i4").tobytes() for _, n in sets], pa.binary())], ["toxic", "words", "counts"])

@@ -106,6 +106,11 @@ def find_words(part: TextSlice, between: np.ndarray = SPACE) -> Words:
     return Words(range_hashes(_VALUES[part.data], at, ends), np.searchsorted(at, part.bounds), at, ends)
 
 
+def beginnings(part: TextSlice, words: Words, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of every word; of a shorter word, its own hash."""
+    return range_hashes(_VALUES[part.data], words.starts, np.minimum(words.starts + size, words.ends))
+
+
 def shingle_hashes(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words and the bounds of each text's runs.
 

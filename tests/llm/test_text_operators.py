@@ -194,3 +194,27 @@ def test_likelihood_prefers_real_word_order(spark):
     got = {r.doc_id: r for r in likelihood.with_likelihood(spark.createDataFrame(
         [(1, " ".join(real)), (2, " ".join(mixed)), (3, None), (4, "")], "doc_id int, text string"), model).collect()}
     assert got[1].log_likelihood > got[2].log_likelihood and got[3].log_likelihood == 0 and got[4].mean_log_likelihood is None
+
+
+def test_likelihood_knows_the_counts_of_all_words(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "vocabulary_size", lambda n_words: 20)
+    rare = ["twice"] * 2 + ["often"] * 12
+    rows = [(i, prose(i, 400) + " " + word) for i, word in enumerate(rare)]
+    model = likelihood.fit_word_model(spark.createDataFrame(rows, "doc_id int, text string"))
+    asked = spark.createDataFrame([(1, "twice"), (2, "often"), (3, "never"), (None, "often twice")], "doc_id int, text string")
+    got = {r.n_words * 10 + (r.doc_id or 0): r.log_likelihood for r in likelihood.with_likelihood(asked, model).collect()}
+    assert got[12] - got[11] == pytest.approx(np.log(6)) and got[11] - got[13] == pytest.approx(np.log(2)) and 20 in got
+
+
+def test_word_chances_sum_to_one():
+    assert likelihood.vocabulary_size(10**10) > likelihood.vocabulary_size(10**8) > likelihood.LEAST_VOCABULARY
+    tree = likelihood.word_tree(np.array([5, 1, 9, 30, 2, 2]))
+    weights = np.random.default_rng(1).normal(size=len(likelihood.first_weights(5))).astype(np.float32)
+    chances = np.exp(likelihood.log_chances(weights, tree, np.arange(6), np.full((4, 6), 3)))
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_likelihood_learns_every_word_position(spark):
+    docs = spark.createDataFrame([(i, "north east south west " * 500) for i in range(40)], "doc_id int, text string")
+    got = likelihood.with_likelihood(docs.limit(1), likelihood.fit_word_model(docs)).first()
+    assert got.mean_log_likelihood > -0.2

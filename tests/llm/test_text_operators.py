@@ -218,3 +218,22 @@ def test_likelihood_learns_every_word_position(spark):
     docs = spark.createDataFrame([(i, "north east south west " * 500) for i in range(40)], "doc_id int, text string")
     got = likelihood.with_likelihood(docs.limit(1), likelihood.fit_word_model(docs)).first()
     assert got.mean_log_likelihood > -0.2
+
+
+ITEM = ("If Alice walks 12 km to the market and then 5 km to the river before she returns home for lunch, "
+        "how far has Alice gone")
+
+
+def found_items(spark, texts, *items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()}
+
+
+def test_excerpts_and_short_items_in_longer_texts(spark):
+    words = prose(3, 30).replace(".", "").split()
+    changed = [w if i not in (9, 19) else "changed" for i, w in enumerate(words)]
+    texts = [f"{prose(4, 20)} {' '.join(part)} {prose(5, 20)}" for part in (words[1:15], words[2:16], changed, words[3:12])]
+    assert found_items(spark, texts, " ".join(words)) == {(0, 0), (1, 0), (2, 0)}
+    texts = ["He asked: what is the capital of Peru? Nobody knew.", "Then Visit Rome again.", "Then Visit Oslo again."]
+    assert found_items(spark, texts, "What is the capital of Peru?", "Rome") == {(0, 0), (1, 1)}

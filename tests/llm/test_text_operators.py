@@ -237,3 +237,8 @@ def test_excerpts_and_short_items_in_longer_texts(spark):
     assert found_items(spark, texts, " ".join(words)) == {(0, 0), (1, 0), (2, 0)}
     texts = ["He asked: what is the capital of Peru? Nobody knew.", "Then Visit Rome again.", "Then Visit Oslo again."]
     assert found_items(spark, texts, "What is the capital of Peru?", "Rome") == {(0, 0), (1, 1)}
+
+
+def test_items_that_occur_twice_with_different_values(spark):
+    other = ITEM.replace("Alice", "Boris").replace("12", "31").replace("5 km", "8 km")
+    assert found_items(spark, [f"{ITEM}. {other}. {prose(1, 30)}", prose(2, 90)], ITEM) == {(0, 0)}

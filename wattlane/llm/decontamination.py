@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlane.session import cut_lineage
@@ -120,11 +120,26 @@ def item_windows(items: DataFrame) -> DataFrame:
             .select("*", F.col("_window.here").alias("there"), "_window.window").drop("_window"))
 
 
+def occurrences(found: DataFrame, key: list[str]) -> DataFrame:
+    """``found`` with ``_part``: which occurrence of the item in the text a match belongs to.
+
+    Matches of one occurrence are about equally far from their places in the
+    item; whole copies are at least its length apart. Every match is also in
+    part -1, all of them together, for items that are spread over a text.
+    """
+    order = Window.partitionBy(*key).orderBy(F.col("here") - F.col("there"), "here")
+    offset = F.col("here") - F.col("there")
+    fresh = (offset - F.lag(offset).over(order) > F.col("_n") / 2).cast("int")
+    parted = found.withColumn("_fresh", F.coalesce(fresh, F.lit(0))).withColumn("_part", F.sum("_fresh").over(order))
+    return parted.withColumn("_part", F.explode(F.array("_part", F.lit(-1).cast("bigint")))).drop("_fresh")
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of doc_id and item_id where a document holds a benchmark item or a good part of it.
 
     ``share`` is the part of the item's windows found, ``consistency`` the part
-    of its exchanged values that fit together. At least a quarter of the item and seven windows, as in 14 words in a
+    of its exchanged values that fit together, both in one occurrence of the
+    item. At least a quarter of the item and seven windows, as in 14 words in a
     row, (or all of a shorter item) must be there. Null and empty texts and
     items match nothing; a repeated row counts once.
     """
@@ -145,7 +160,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = (texts.select("_key", marked_text(F.col("text")).alias("_marked"))
                .select("_key", F.inline(windows)))
     key = ["_key", "item_id", "_item_key", "_n", "exact"]
-    found = (windows.join(wanted, "window").groupBy(*key)
+    found = (occurrences(windows.join(wanted, "window").select(*key, "here", "there").distinct(), key).groupBy(*key, "_part")
              .agg(F.collect_set(F.struct("here", "there")).alias("_places"), F.count_distinct("there").alias("_found")))
     least = F.greatest(F.least(F.lit(LEAST_WINDOWS), "_n"), F.col("_n") * LEAST_SHARE)
     found = cut_lineage(found.where(F.col("_found") >= least))

@@ -242,3 +242,9 @@ def test_excerpts_and_short_items_in_longer_texts(spark):
 def test_items_that_occur_twice_with_different_values(spark):
     other = ITEM.replace("Alice", "Boris").replace("12", "31").replace("5 km", "8 km")
     assert found_items(spark, [f"{ITEM}. {other}. {prose(1, 30)}", prose(2, 90)], ITEM) == {(0, 0)}
+
+
+def test_values_of_several_parts_are_one_placeholder(spark):
+    item = "a train from Paris needs 2 hours for 90 km and then Paris sends 3 more trains for 4 days to Rome at noon"
+    other = item.replace("Paris", "New York").replace("2 h", "1.5 h").replace("90", "1,250").replace("Rome", "Los Angeles")
+    assert found_items(spark, [f"{prose(6, 20)} {other} {prose(7, 20)}"], item) == {(0, 0)}

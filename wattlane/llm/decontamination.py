@@ -29,13 +29,19 @@ UNITS = ("mm cm km kg mg ml kwh mph kph gb mb inch inches foot feet yard yards m
 _MARK = "¤"  # stands before placeholders, and in their place
 _JOIN = "¦"  # within a value of several parts
 # Every capitalised word may be a name: whether it starts a sentence depends on what stands before it.
+_NAMES = r"(?<![\p{L}\p{N}])(\p{Lu}\p{Ll}[\p{L}\p{N}]*)[\s-]+(?=\p{Lu}\p{Ll})"
+_DIGITS = r"(?<=\d)[.,](?=\d)"
 _NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{_JOIN}])"
 _UNIT = rf"(?<=\d)\x20?(?=(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))"
 _NUMBER = rf"(?=\d)(?<![\p{{L}}\p{{N}}{_JOIN}])"
 
 
 def marked_text(text: Column) -> Column:
-    """Lower-case words without punctuation, each value marked with its type."""
+    """Lower-case words without punctuation, each value marked with its type.
+
+    A number with its separators is one value, and so are neighbouring capitalised words.
+    """
+    text = F.regexp_replace(F.regexp_replace(text, _NAMES, f"$1{_JOIN}"), _DIGITS, _JOIN)
     for pattern, kind in ((_NAME, "p"), (_UNIT, "u"), (_NUMBER, "n")):
         text = F.regexp_replace(text, pattern, f" {_MARK}{kind}")
     return F.trim(F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{_MARK}{_JOIN}]+", " "))

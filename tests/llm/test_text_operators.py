@@ -248,3 +248,16 @@ def test_values_of_several_parts_are_one_placeholder(spark):
     item = "a train from Paris needs 2 hours for 90 km and then Paris sends 3 more trains for 4 days to Rome at noon"
     other = item.replace("Paris", "New York").replace("2 h", "1.5 h").replace("90", "1,250").replace("Rome", "Los Angeles")
     assert found_items(spark, [f"{prose(6, 20)} {other} {prose(7, 20)}"], item) == {(0, 0)}
+
+
+def test_random_rest_of_a_string_with_a_known_format(spark):
+    # A made-up access token: a number, a hyphen and random characters.
+    token = "1234567890123456789-Zk9qT2xVb7Rw4LpX8sNd3GhJ6mQcYt5BvKf1WzHe"
+    samples = [("".join(random.Random(i).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=30)), True)
+               for i in range(300)] + [(f"{a}_{b}", False) for a in WORDS for b in ("ordinary", "identifier", "length")]
+    models = secrets.fit_character_models(spark.createDataFrame(samples, "value string, secret boolean"))
+    docs = spark.createDataFrame([(f"use {token} here",), ("see 1234567890123456789_ordinary_identifier",)], "text string")
+    found = secrets.find_secrets(docs, models).select(secrets.redact(F.col("text"), F.col("secrets")).alias("clean"))
+    clean = [r.clean for r in found.collect()]
+    assert "Zk9q" not in clean[0] and "WzHe" not in clean[0] and clean[0].endswith("] here")
+    assert clean[1] == "see [secret]_ordinary_identifier"

@@ -108,24 +108,48 @@ def labelled_strings(documents: DataFrame) -> DataFrame:
     return secret.union(rows.select(F.explode(words), F.lit(False)))
 
 
+def parts_outside(span: Column, known: Column) -> Column:
+    """What remains of a span beside the ``known`` spans (by start), as spans; all of it where none overlaps."""
+    def part(start: Column, end: Column) -> Column:
+        value = F.substring(span["value"], start - span["start"] + 1, end - start)
+        return F.array(F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"),
+                                span["kind"].alias("kind"), value.alias("value")))
+
+    def step(done: Column, other: Column) -> Column:
+        before = F.when(other["start"] > done["at"], F.concat(done["parts"], part(done["at"], other["start"])))
+        return F.struct(F.greatest(done["at"], other["end"]).alias("at"), before.otherwise(done["parts"]).alias("parts"))
+
+    def rest(done: Column) -> Column:
+        return F.when(done["at"] < span["end"], F.concat(done["parts"], part(done["at"], span["end"]))).otherwise(done["parts"])
+
+    met = F.filter(known, lambda other: (other["end"] > span["start"]) & (other["start"] < span["end"]))
+    start = F.struct(span["start"].alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("parts"))
+    return F.when(F.size(met) == 0, F.array(span)).otherwise(F.aggregate(met, start, step, rest))
+
+
 def find_secrets(documents: DataFrame, models: CharacterModels) -> DataFrame:
     """``documents`` with ``base`` and ``secrets``: spans by start, those of known formats and all of them.
 
     A span has start, end (code points, end exclusive), kind and value. A null
-    text counts as empty and has no spans. Random strings that overlap a known
-    format aren't listed again, and only strings with both letters and digits
-    count as random. Columns of these names are replaced.
+    text counts as empty and has no spans. Of strings that overlap a known format,
+    the parts outside it are judged on their own. Only strings with both letters
+    and digits count as random; a part of 12 characters or more may have them in
+    the rest of its string. Columns of these names are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = documents.withColumn("base", base_spans(text)).withColumn(
         "secrets", pattern_spans(text, CANDIDATE, RANDOM, len(PATTERNS)))
 
+    def mixed(span: Column) -> Column:
+        return span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]")
+
     def random(span: Column) -> Column:
-        apart = F.forall("base", lambda known: (known["end"] <= span["start"]) | (known["start"] >= span["end"]))
-        mixed = span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]")
-        return apart & mixed & (models.score(span["value"]) >= MARGIN)
+        long = F.char_length(span["value"]) >= LEAST_VALUE
+        return (long | mixed(span)) & (models.score(span["value"]) >= MARGIN)
 
-    return found.withColumn("secrets", F.array_sort(F.concat("base", F.filter("secrets", random))))
+    parts = F.flatten(F.transform(F.filter("secrets", mixed), lambda span: parts_outside(span, F.col("base"))))
+    return found.withColumn("secrets", parts).withColumn(
+        "secrets", F.array_sort(F.concat("base", F.filter("secrets", random))))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:

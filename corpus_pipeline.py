@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane.llm import decontamination, packing, secrets, similarity, toxicity
-from wattlane.session import scratch_path
+from wattlane.session import cut_lineage, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -16,10 +16,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar documents."""
-    groups = similarity.similar_documents(docs.where("doc_id is not null"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of similar documents: that with the smallest id, or any one where none has an id.
+
+    Rows are told apart by a number of their own, as ids may be repeated or missing.
+    """
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = similarity.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    ranked = groups.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row")
+    kept = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first"))
+    return rows.join(kept.select("_first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

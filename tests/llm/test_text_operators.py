@@ -261,3 +261,12 @@ def test_random_rest_of_a_string_with_a_known_format(spark):
     clean = [r.clean for r in found.collect()]
     assert "Zk9q" not in clean[0] and "WzHe" not in clean[0] and clean[0].endswith("] here")
     assert clean[1] == "see [secret]_ordinary_identifier"
+
+
+def test_one_row_of_each_similar_group_stays(spark):
+    import corpus_pipeline
+    text = prose(8, 90)
+    rows = [(1, text), (1, text), (None, text), (None, prose(9, 90)), (None, prose(9, 90)), (2, prose(10, 90)), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, text), (None, prose(9, 90)), (2, prose(10, 90)), (3, None)], key=str)

@@ -270,3 +270,13 @@ def test_one_row_of_each_similar_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     got = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(1, text), (None, prose(9, 90)), (2, prose(10, 90)), (3, None)], key=str)
+
+
+def test_fingerprint_query_groups_all_near_copies_of_a_band(spark, tmp_path):
+    # Texts of several groups share a long passage, and so bands; near copies are rarely neighbours there.
+    passage = prose(11, 120)
+    rows = [(100 * copy + group, f"{passage} {prose(20 + group, 80)} copy{copy}") for group in range(12) for copy in range(1, 4)]
+    spark.createDataFrame([*rows, (None, "")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = fingerprints.fingerprinted_documents(spark, str(tmp_path)).select("doc_id", "group_id").collect()
+    root = components(rows)
+    assert len(got) == len(rows) + 1 and all(r.group_id == root.get(r.doc_id) for r in got)

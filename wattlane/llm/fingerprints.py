@@ -12,16 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattlane.llm.groups import first_partners, groups_of, verified_links
+from wattlane.llm.groups import groups_of, text_sets
+from wattlane.llm.similarity import links_in_buckets, shared_buckets
 from wattlane.llm.words import TextSlice, find_words, mix, shingle_hashes, text_slices
+from wattlane.session import cut_lineage
 
 PERMUTATIONS = 128
 BAND_ROWS = 4
 SHINGLE_WORDS = 5
 _MULTIPLIERS = np.random.default_rng(9).integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_WORD = "[^ \\t-\\r]"
 _WIDTH = 2 * PERMUTATIONS  # bytes
 
 
@@ -64,24 +67,28 @@ def with_fingerprints(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.withColumn("fingerprint", fingerprint(F.col(text).cast("string")))
 
 
+def text_key() -> Column:
+    """Hash of ``text``; texts without words are told apart by doc_id too."""
+    return F.when(F.col("text").rlike(_WORD), F.xxhash64("text")).otherwise(F.xxhash64("text", "doc_id"))
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
     """Group documents whose five-word shingle sets are about ``similarity`` alike or more.
 
-    Fingerprints are cut into bands of four places. Texts that share a band are
-    compared with the band's first text and with their neighbour in it; links
-    are kept when the exact Jaccard similarity reaches the threshold. Returns
-    doc_id and ``group_id``, the smallest doc_id of the group. Texts without
-    words, and null texts, stay alone.
+    Fingerprints are cut into bands of four places. All texts that share a band
+    are compared, unless they are linked already; links are kept when the exact
+    Jaccard similarity reaches the threshold. Returns doc_id, ``text_id`` (see
+    :func:`text_key`) and ``group_id``, the smallest doc_id of the group. Texts
+    without words, and null texts, stay alone.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    worded = F.col("text").rlike("[^ \\t-\\r]")
-    keyed = texts.withColumn("text_id", F.when(worded, F.xxhash64("text")).otherwise(F.xxhash64("text", "doc_id")))
-    distinct = with_fingerprints(keyed.where(worded).dropDuplicates(["text_id"]).select("text_id", "text"))
+    keyed = texts.withColumn("text_id", text_key())
+    distinct = keyed.where(F.col("text").rlike(_WORD)).dropDuplicates(["text_id"]).select("text_id", "text")
     bands = F.expr(f"transform(sequence(0, {PERMUTATIONS // BAND_ROWS - 1}), "
                    f"i -> xxhash64(i, substring(fingerprint, i * {2 * BAND_ROWS} + 1, {2 * BAND_ROWS})))")
-    members = distinct.select("text_id", F.explode(bands).alias("bucket"))
-    links = verified_links(distinct, first_partners(members), similarity)
-    return groups_of(keyed.select("doc_id", "text_id"), links, "group_id").drop("text_id")
+    members = shared_buckets(with_fingerprints(distinct).select("text_id", F.explode(bands).alias("bucket")))
+    sets = cut_lineage(text_sets(distinct.join(members.select("text_id").distinct(), "text_id")))
+    return groups_of(keyed.select("doc_id", "text_id"), links_in_buckets(members, sets, similarity), "group_id")
 
 
 def _with_next(documents: DataFrame) -> DataFrame:
@@ -114,28 +121,32 @@ def _with_next(documents: DataFrame) -> DataFrame:
 
 
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document, the same text with its end replaced, and compare both and the next document."""
+    """Fingerprint every document, the same text with its end replaced, and compare both and the next document.
+
+    ``group_id`` is the smallest doc_id among the document's near duplicates.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     length = F.char_length("text").cast("bigint")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (length - half).cast("int")), F.substring("next_text", F.lit(1), half))
     rows = _with_next(with_fingerprints(texts)).select(
-        "doc_id", length.alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
+        "doc_id", text_key().alias("text_id"), length.alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_id, n_chars, sha, text, own, following = batch.columns
+            doc_id, text_id, n_chars, sha, text, own, following = batch.columns
             changed = fingerprint_column(text)
             a, b, c = _unpacked(own), _unpacked(changed), _unpacked(following)
             yield pa.RecordBatch.from_arrays(
-                [doc_id, n_chars, sha, own, changed, pa.array((a == b).mean(axis=1)), pa.array((a == c).mean(axis=1))],
+                [doc_id, text_id, n_chars, sha, own, changed, pa.array((a == b).mean(axis=1)), pa.array((a == c).mean(axis=1))],
                 names)
 
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    schema = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
+    names = ["doc_id", "text_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    schema = ("doc_id bigint, text_id bigint, n_chars bigint, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
               "near_edited double, near_next double")
-    compared = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "edited", "fingerprint",
+    compared = rows.select("doc_id", "text_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "edited", "fingerprint",
                            "next_fingerprint").mapInArrow(compare, schema)
     text_of = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
-    return compared.withColumns(text_of)
+    groups = near_duplicate_groups(texts).groupBy("text_id").agg(F.min("group_id").alias("group_id"))
+    return compared.withColumns(text_of).join(groups, "text_id").drop("text_id")

@@ -56,11 +56,6 @@ def first_partners(members: DataFrame) -> DataFrame:
             .where("a != b").distinct())
 
 
-def verified_links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs of ``texts`` (text_id, text) that are really so similar."""
-    return similar_pairs(pairs, cut_lineage(text_sets(texts)), similarity)
-
-
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable by links (a, b); only linked nodes appear.
 

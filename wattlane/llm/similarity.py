@@ -270,11 +270,20 @@ def links_between_groups(split: DataFrame, sets: DataFrame, similarity: float) -
     return similar_pairs(cut_lineage(near), sets, similarity)
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, text_id) of buckets with several texts, and their number ``_n``."""
+    members = cut_lineage(members)
+    met = members.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
+    return cut_lineage(members.join(met, "bucket"))
+
+
 def similar_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Enough links (a, b) between similar sets to join every group of linked texts."""
-    members = cut_lineage(signatures(sets))
-    met = members.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
-    members = cut_lineage(members.join(met, "bucket"))
+    return links_in_buckets(shared_buckets(signatures(sets)), sets, similarity)
+
+
+def links_in_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Enough links between similar texts of shared buckets to join every group of them."""
     links = cut_lineage(similar_pairs(first_partners(members), sets, similarity))
     roots = connected(links).withColumnRenamed("node", "text_id")
     # Buckets of up to three sets are fully compared by now.

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -133,3 +134,27 @@ def shingle_sets(part: TextSlice, size: int = 5) -> tuple[np.ndarray, np.ndarray
     fresh[1:] = hashes[1:] != hashes[:-1]
     fresh[bounds[:-1][np.diff(bounds) > 0]] = True
     return hashes[fresh], np.concatenate([[0], np.cumsum(fresh)])[bounds]
+
+
+class TextWords(NamedTuple):
+    """Words of a column of texts as numbers into ``distinct``; text ``i`` owns words ``bounds[i]:bounds[i + 1]``."""
+
+    codes: np.ndarray
+    bounds: np.ndarray
+    distinct: pa.StringArray
+
+
+def text_words(column: pa.Array) -> TextWords:
+    """Every maximal run of characters other than ASCII white space, as it is written; null counts as empty."""
+    split = pc.ascii_split_whitespace(column.fill_null(""))
+    words = split.flatten().dictionary_encode()
+    codes = words.indices.to_numpy()
+    real = codes != pc.index(words.dictionary, "").as_py()
+    bounds = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy()]
+    return TextWords(codes[real].astype(np.int64), bounds, words.dictionary)
+
+
+def column_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """First text and number of texts of each slice of about ``max_bytes``; texts are never cut."""
+    for part in text_slices(column, max_bytes):
+        yield part.first, len(part.bounds) - 1

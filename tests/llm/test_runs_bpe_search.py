@@ -95,14 +95,15 @@ def test_encoding_equals_the_tokenizer(spark):
              "<|endoftext|> x<|startoftext|>y <| endoftext|>", "İSTANBUL ΑΣ ΑΣ.", "漢字 ☃ \U0001f600 \x1c\x00",
              "word " * 5000, "one\r\ntwo", "one\r\ntwo"] + [f"w{i} w{i % 7} Word{i % 11}." for i in range(300)]
     frame = spark.createDataFrame([(i % 305, t, 0) for i, t in enumerate(texts)], "doc_id bigint, text string, word int")
-    rows = bpe.encode_decode(frame.repartition(4)).collect()
+    rows = bpe.decode(bpe.encode(frame.repartition(4))).collect()
     expected = []
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         expected.append((i % 305, np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False)))
     assert sorted((r.doc_id, bytes(r.ids), r.decoded) for r in rows) == sorted(expected)
-    assert bpe.encode_decode(frame.limit(0)).count() == 0
-    assert bpe.encode_decode(frame.where("text is null")).collect()[0].decoded == ""
+    assert bpe.decode(bpe.encode(frame.limit(0))).count() == 0
+    assert bpe.decode(bpe.encode(frame.where("text is null"))).collect()[0].decoded == ""
+    assert bpe.decode(spark.createDataFrame([(None,)], "ids binary")).collect()[0].decoded is None
 
 
 def terms_of(text):

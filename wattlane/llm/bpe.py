@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding of a corpus through a table of its distinct words.
 
-Texts are split into words; every distinct word of the corpus is encoded once,
-its ids are joined with the pieces they stand for, and both return to the places
-where the word occurs. Words travel per block of texts, not per occurrence: a
-block lists its distinct words and holds a number into that list for each word of
-its texts, so that frequent words cost no more than rare ones.
+Texts are split into words, every distinct word of the corpus is encoded once,
+and its ids return to the places where it occurs. Words travel per block of
+texts, not per occurrence: a block lists its distinct words and holds a number
+into that list for each word of its texts, so that frequent words cost no more
+than rare ones. Decoding joins ids with the pieces of text they stand for.
 """
 
 from __future__ import annotations
@@ -14,119 +14,125 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattlane.llm.words import column_slices, text_words
 from wattlane.session import cut_lineage
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-BLOCK_BYTES = 8 << 20
-ENCODE_WORDS = 10_000
+BLOCK_BYTES = 32 << 20
+DECODED_IDS = 1 << 20
 _BLOCKS = "doc_id array<bigint>, bounds array<int>, codes binary, words array<string>"
-_TOKENS = "word string, place int, id int"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, size in column_slices(batch.column(1), BLOCK_BYTES):
             words = text_words(batch.column(1).slice(first, size))
-            codes = words.codes.astype(np.uint16 if len(words.distinct) <= 1 << 16 else np.uint32)
             yield pa.RecordBatch.from_arrays([
                 pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), batch.column(0).slice(first, size)),
-                pa.array([words.bounds.astype(np.int32)]), pa.array([codes.tobytes()]),
+                pa.array([words.bounds.astype(np.int32)]),
+                pa.array([pa.compress(words.codes.astype(np.uint32).tobytes(), "zstd", asbytes=True)]),
                 pa.ListArray.from_arrays(pa.array([0, len(words.distinct)], pa.int32()), words.distinct),
             ], ["doc_id", "bounds", "codes", "words"])
 
 
-def word_tokens(words: DataFrame, tokenizer_json: str) -> DataFrame:
-    """One row (word, place, id) for every token of every word; a word may have none."""
+def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """Ids in the place of the column ``word``; neighbouring equal words are encoded once."""
+    from tokenizers import Tokenizer
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            for first in range(0, batch.num_rows, ENCODE_WORDS):
-                part = batch.column(0).slice(first, ENCODE_WORDS)
-                ids = [e.ids for e in tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)]
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-                places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [part.take(pa.array(np.repeat(np.arange(len(ids)), sizes))), pa.array(places, pa.int32()),
-                     pa.array([i for own in ids for i in own], pa.int32())], ["word", "place", "id"])
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    for batch in batches:
+        words = batch.column(2).dictionary_encode()
+        encoded = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
+        ids = pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids.take(words.indices)], ["owner", "place", "ids"])
 
-    return words.select("word").mapInArrow(encode, _TOKENS)
 
+def _place_ids(block: pa.Table, words: pa.Table) -> pa.Table:
+    """Ids of a block's documents from those of its distinct words."""
+    row = block.to_batches()[0]
+    doc_id, bounds = row.column("doc_id").flatten(), row.column("bounds").flatten().to_numpy()
+    codes = pa.decompress(row.column("codes")[0].as_py(), int(bounds[-1]) * 4, "zstd") if bounds[-1] else b""
+    at = np.empty(row.column("n_words")[0].as_py(), np.int64)
+    at[words.column("place").to_numpy()] = np.arange(words.num_rows)
+    ids = words.column("ids").combine_chunks().take(pa.array(at[np.frombuffer(codes, np.uint32)]))
+    _, offsets, data = ids.buffers()
+    edges = np.frombuffer(offsets, np.int32)[bounds]
+    ids = pa.Array.from_buffers(pa.binary(), len(doc_id), [None, pa.py_buffer(edges), data])
+    return pa.table({"doc_id": doc_id, "ids": ids})
 
-def vocabulary(spark: SparkSession, tokenizer_json: str) -> DataFrame:
-    """The piece of text behind each id: a table as large as the tokenizer's vocabulary, whatever the corpus."""
-    content = json.loads(tokenizer_json)
-    pieces = {i: piece for piece, i in content["model"]["vocab"].items()}
-    pieces |= {token["id"]: token["content"] for token in content["added_tokens"]}
-    return spark.createDataFrame(pd.DataFrame({"id": list(pieces), "piece": list(pieces.values())}), "id int, piece string")
 
+def _tokenizer_json(path: str | None) -> str:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        return file.read()
 
-def decode_tokens(tokens: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
-    """Ids and text of every ``key`` from rows (key, place, id): pieces in order, with a space between them."""
-    listed = (tokens.join(F.broadcast(pieces), "id").groupBy(key)
-              .agg(F.array_sort(F.collect_list(F.struct("place", "id", "piece"))).alias("_tokens")))
-    return listed.select(key, F.col("_tokens.id").alias("ids"), F.array_join("_tokens.piece", " ").alias("decoded"))
 
+def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Token ids of every whole text, as little-endian 32-bit numbers: one row (doc_id, ids) per row of ``documents``.
 
-def _assemble(block: pa.Table, words: pa.Table) -> pa.Table:
-    """Ids and decoded text of a block's documents from those of its distinct words."""
-    row = block.combine_chunks().to_batches()[0]
-    doc_id, bounds = row.column("doc_id").flatten(), row.column("bounds").flatten().to_numpy()
-    distinct = row.column("n_words")[0].as_py()
-    codes = np.frombuffer(row.column("codes")[0].as_buffer(), np.uint16 if distinct <= 1 << 16 else np.uint32)
-    known = np.full(distinct, -1, np.int64)
-    known[words.column("place").to_numpy()] = np.arange(words.num_rows)
-    at = known[codes]
-    bounds = np.concatenate([[0], np.cumsum(at >= 0)])[bounds]
-    at = pa.array(at[at >= 0])
-    lists = words.column("ids").combine_chunks().take(at)
-    edges = (lists.offsets.to_numpy() - lists.offsets[0].as_py())[bounds] * 4
-    ids = lists.flatten().to_numpy().astype("<u4")
-    ids = pa.Array.from_buffers(pa.binary(), len(doc_id), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)])
-    texts = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.column("decoded").combine_chunks().take(at))
-    return pa.table({"doc_id": doc_id, "ids": ids, "decoded": pc.binary_join(texts, " ")})
-
-
-def encode_decode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Token ids of every whole text, and the text that these ids decode to.
-
-    One row per row of ``documents`` with its ``doc_id``, ``ids`` (little-endian
-    32-bit numbers) and ``decoded``; other columns are dropped. A null text
-    counts as empty and has no ids. Special tokens written out in a text are
-    taken as such, none are added, nothing is cut or padded.
+    A null text counts as empty and has no ids. Special tokens written out in a
+    text are taken as such, none are added, nothing is cut or padded.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library whose tokens
-    never cross white space and whose pieces decode with spaces between them. It
-    defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
+    never cross white space. It defaults to ``word_bpe_49k.json`` in the folder
+    TOKENIZER_DIR.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    with open(path, encoding="utf-8") as file:
-        tokenizer_json = file.read()
+    tokenizer_json = _tokenizer_json(tokenizer_path)
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = cut_lineage(rows.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
+    # A word has one row per block at most, so no word is too frequent for one task.
     words = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("place", "word"))
-    tokens = word_tokens(words.select("word").distinct(), tokenizer_json)
-    table = decode_tokens(tokens, vocabulary(documents.sparkSession, tokenizer_json), "word")
-    placed = words.join(table, "word").select("owner", "place", "ids", "decoded")
+    ids = (words.repartition("word").sortWithinPartitions("word")
+           .mapInArrow(lambda batches: _encode_words(batches, tokenizer_json), "owner bigint, place int, ids binary"))
     texts = blocks.select("block", "doc_id", "bounds", "codes", F.size("words").alias("n_words"))
-    return (texts.groupBy("block").cogroup(placed.groupBy("owner"))
-            .applyInArrow(_assemble, "doc_id bigint, ids binary, decoded string"))
+    return texts.groupBy("block").cogroup(ids.groupBy("owner")).applyInArrow(_place_ids, "doc_id bigint, ids binary")
+
+
+def vocabulary(tokenizer_json: str) -> pa.Array:
+    """The piece of text behind each id. Its size is the tokenizer's, whatever the corpus."""
+    content = json.loads(tokenizer_json)
+    pieces = {i: piece for piece, i in content["model"]["vocab"].items()}
+    pieces |= {token["id"]: token["content"] for token in content["added_tokens"]}
+    return pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.string())
+
+
+def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``encoded`` with the text of its ``ids`` (as of :func:`encode`) in a column ``decoded``.
+
+    The table of pieces is sent to every task and joined with the ids there.
+    Pieces have a space between them, as for tokenizers without a decoder.
+    No ids give an empty text, null stays null. A column ``decoded`` is replaced.
+    """
+    pieces = vocabulary(_tokenizer_json(tokenizer_path))
+    rows = encoded.drop("decoded")
+    schema = StructType(rows.schema.fields + [StructField("decoded", StringType())])
+    column = rows.columns.index("ids")
+
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()) // 4
+            parts = np.flatnonzero(np.diff(ends // DECODED_IDS, prepend=-1)).tolist()
+            for first, last in zip(parts, [*parts[1:], batch.num_rows]):
+                own = batch.slice(first, last - first)
+                ids = np.frombuffer(b"".join(own.column(column).fill_null(b"").to_pylist()), "<u4")
+                bounds = pa.array(np.concatenate([[0], ends[first:last] - (ends[last - 1] - len(ids))]), pa.int32())
+                texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(pa.array(ids))), " ")
+                texts = pc.if_else(own.column(column).is_valid(), texts, None)
+                yield pa.RecordBatch.from_arrays([*own.columns, texts], schema.names)
+
+    return rows.mapInArrow(join_pieces, schema)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents encoded and decoded again: number of tokens, and digests of the ids and of the decoded text."""
-    encoded = encode_decode(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return decode(encoded).select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,9 +2,10 @@
 
 Texts are split into words, every distinct word of the corpus is encoded once,
 and its ids return to the places where it occurs. Words travel per block of
-texts, not per occurrence: a block lists its distinct words and holds a number
-into that list for each word of its texts, so that frequent words cost no more
-than rare ones. Decoding joins ids with the pieces of text they stand for.
+texts, not per occurrence: a block numbers its distinct words, holds the numbers
+in place of its texts, and sends the words out in one list per hash bucket.
+A word always falls into the same bucket, where it is encoded for all blocks.
+Decoding joins ids with the pieces of text they stand for.
 """
 
 from __future__ import annotations
@@ -20,51 +21,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wattlane.llm.words import column_slices, text_words
+from wattlane.llm.words import column_slices, range_hashes, text_words
 from wattlane.session import cut_lineage
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 BLOCK_BYTES = 32 << 20
 DECODED_IDS = 1 << 20
-_BLOCKS = "doc_id array<bigint>, bounds array<int>, codes binary, words array<string>"
+BUCKETS_PER_PARTITION = 8
+_BLOCKS = ("doc_id array<bigint>, bounds array<int>, codes binary, "
+           "words array<struct<bucket: int, n: int, places: binary, words: string>>")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers: their lowest bytes first, then the second ones and so on."""
+    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8) if n else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
+
+
+def _buckets(words: pa.StringArray, buckets: int) -> np.ndarray:
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[: len(words) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return (range_hashes(data.astype(np.uint64) + np.uint64(1), offsets[:-1], offsets[1:]) % np.uint64(buckets)).astype(np.int64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, size in column_slices(batch.column(1), BLOCK_BYTES):
             words = text_words(batch.column(1).slice(first, size))
+            bucket = _buckets(words.distinct, buckets)
+            places = np.argsort(bucket, kind="stable")
+            cuts = np.flatnonzero(np.diff(bucket[places], prepend=-1, append=-1))
+            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words.distinct.take(pa.array(places)))
+            parts = pa.StructArray.from_arrays([
+                pa.array(bucket[places[cuts[:-1]]], pa.int32()), pa.array(np.diff(cuts), pa.int32()),
+                pa.array([_pack(np.diff(places[a:b], prepend=0)) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                pc.binary_join(lists, " "),
+            ], ["bucket", "n", "places", "words"])
             yield pa.RecordBatch.from_arrays([
                 pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), batch.column(0).slice(first, size)),
-                pa.array([words.bounds.astype(np.int32)]),
-                pa.array([pa.compress(words.codes.astype(np.uint32).tobytes(), "zstd", asbytes=True)]),
-                pa.ListArray.from_arrays(pa.array([0, len(words.distinct)], pa.int32()), words.distinct),
+                pa.array([words.bounds.astype(np.int32)]), pa.array([_pack(words.codes)]),
+                pa.ListArray.from_arrays(pa.array([0, len(parts)], pa.int32()), parts),
             ], ["doc_id", "bounds", "codes", "words"])
 
 
-def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
-    """Ids in the place of the column ``word``; neighbouring equal words are encoded once."""
+def _encode_bucket(lists: pa.Table, tokenizer_json: str) -> pa.Table:
+    """Ids for the words of a bucket's lists; each distinct word is encoded once."""
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    for batch in batches:
-        words = batch.column(2).dictionary_encode()
-        encoded = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-        ids = pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids.take(words.indices)], ["owner", "place", "ids"])
-
-
-def _place_ids(block: pa.Table, words: pa.Table) -> pa.Table:
+    words = pc.split_pattern(lists["words"].combine_chunks(), " ").flatten().dictionary_encode()
+    encoded = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+    ids = pa.array(encoded, pa.list_(pa.uint32()))
+    bounds = np.concatenate([[0], np.cumsum(lists["n"].to_numpy())]).tolist()
+    sizes, packed = [], []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        own = ids.take(words.indices[a:b])
+        sizes.append(_pack(np.diff(own.offsets.to_numpy())))
+        packed.append(_pack(own.flatten().to_numpy()))
+    return pa.table({"owner": lists["owner"], "n": lists["n"], "places": lists["places"],
+                     "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(packed, pa.binary())})
+
+
+def _place_ids(block: pa.Table, lists: pa.Table) -> pa.Table:
     """Ids of a block's documents from those of its distinct words."""
     row = block.to_batches()[0]
     doc_id, bounds = row.column("doc_id").flatten(), row.column("bounds").flatten().to_numpy()
-    codes = pa.decompress(row.column("codes")[0].as_py(), int(bounds[-1]) * 4, "zstd") if bounds[-1] else b""
-    at = np.empty(row.column("n_words")[0].as_py(), np.int64)
-    at[words.column("place").to_numpy()] = np.arange(words.num_rows)
-    ids = words.column("ids").combine_chunks().take(pa.array(at[np.frombuffer(codes, np.uint32)]))
-    _, offsets, data = ids.buffers()
+    places, sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
+    for own in lists.select(["n", "places", "sizes", "ids"]).to_pylist():
+        places.append(np.cumsum(_unpack(own["places"], own["n"]), dtype=np.int64))
+        sizes.append(_unpack(own["sizes"], own["n"]).astype(np.int64))
+        ids.append(_unpack(own["ids"], int(sizes[-1].sum())))
+    places, sizes, ids = np.concatenate(places), np.concatenate(sizes), np.concatenate(ids)
+    offsets = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    at = np.empty(len(places), np.int64)
+    at[places] = np.arange(len(places))
+    found = words.take(pa.array(at[_unpack(row.column("codes")[0].as_py(), int(bounds[-1]))]))
+    _, offsets, data = found.buffers()
     edges = np.frombuffer(offsets, np.int32)[bounds]
     ids = pa.Array.from_buffers(pa.binary(), len(doc_id), [None, pa.py_buffer(edges), data])
     return pa.table({"doc_id": doc_id, "ids": ids})
@@ -87,12 +128,14 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame
     """
     tokenizer_json = _tokenizer_json(tokenizer_path)
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = cut_lineage(rows.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
-    # A word has one row per block at most, so no word is too frequent for one task.
-    words = blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("place", "word"))
-    ids = (words.repartition("word").sortWithinPartitions("word")
-           .mapInArrow(lambda batches: _encode_words(batches, tokenizer_json), "owner bigint, place int, ids binary"))
-    texts = blocks.select("block", "doc_id", "bounds", "codes", F.size("words").alias("n_words"))
+    buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = cut_lineage(rows.mapInArrow(lambda batches: _blocks(batches, buckets), _BLOCKS)
+                         .withColumn("block", F.monotonically_increasing_id()))
+    # A word is listed once per block at most, so no word is too frequent for one bucket.
+    ids = (blocks.select(F.col("block").alias("owner"), F.inline("words")).groupBy("bucket")
+           .applyInArrow(lambda lists: _encode_bucket(lists, tokenizer_json),
+                         "owner bigint, n int, places binary, sizes binary, ids binary"))
+    texts = blocks.select("block", "doc_id", "bounds", "codes")
     return texts.groupBy("block").cogroup(ids.groupBy("owner")).applyInArrow(_place_ids, "doc_id bigint, ids binary")
 
 

@@ -13,23 +13,25 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wattlane.llm.words import column_slices, range_hashes, text_words
-from wattlane.session import cut_lineage
+from wattlane.llm.words import TextWords, column_slices, range_hashes, text_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 DECODED_IDS = 1 << 20
+ENCODED_WORDS = 10_000
 BUCKETS_PER_PARTITION = 8
-_BLOCKS = ("doc_id array<bigint>, bounds array<int>, codes binary, "
-           "words array<struct<bucket: int, n: int, places: binary, words: string>>")
+_TEXTS = "block bigint, doc_id array<bigint>, bounds array<int>, n_words int, codes binary"
+_LISTS = "owner bigint, bucket int, n int, places binary, words string"
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -49,37 +51,54 @@ def _buckets(words: pa.StringArray, buckets: int) -> np.ndarray:
     return (range_hashes(data.astype(np.uint64) + np.uint64(1), offsets[:-1], offsets[1:]) % np.uint64(buckets)).astype(np.int64)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, TextWords]]:
+    """Number, document ids and words of every block of texts."""
+    block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for first, size in column_slices(batch.column(1), BLOCK_BYTES):
-            words = text_words(batch.column(1).slice(first, size))
-            bucket = _buckets(words.distinct, buckets)
-            places = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.diff(bucket[places], prepend=-1, append=-1))
-            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words.distinct.take(pa.array(places)))
-            parts = pa.StructArray.from_arrays([
-                pa.array(bucket[places[cuts[:-1]]], pa.int32()), pa.array(np.diff(cuts), pa.int32()),
-                pa.array([_pack(np.diff(places[a:b], prepend=0)) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                pc.binary_join(lists, " "),
-            ], ["bucket", "n", "places", "words"])
-            yield pa.RecordBatch.from_arrays([
-                pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), batch.column(0).slice(first, size)),
-                pa.array([words.bounds.astype(np.int32)]), pa.array([_pack(words.codes)]),
-                pa.ListArray.from_arrays(pa.array([0, len(parts)], pa.int32()), parts),
-            ], ["doc_id", "bounds", "codes", "words"])
+            yield block, batch.column(0).slice(first, size), text_words(batch.column(1).slice(first, size))
+            block += 1
 
 
-def _encode_bucket(lists: pa.Table, tokenizer_json: str) -> pa.Table:
-    """Ids for the words of a bucket's lists; each distinct word is encoded once."""
+def _numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, doc_id, words in _blocks(batches):
+        yield pa.RecordBatch.from_arrays([
+            pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(doc_id)], pa.int32()), doc_id),
+            pa.array([words.bounds.astype(np.int32)]), pa.array([len(words.distinct)], pa.int32()),
+            pa.array([_pack(words.codes)])], ["block", "doc_id", "bounds", "n_words", "codes"])
+
+
+def _word_lists(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for block, _, words in _blocks(batches):
+        bucket = _buckets(words.distinct, buckets)
+        places = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[places], prepend=-1, append=-1))
+        lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words.distinct.take(pa.array(places)))
+        yield pa.RecordBatch.from_arrays([
+            pa.array([block] * (len(cuts) - 1), pa.int64()), pa.array(bucket[places[cuts[:-1]]], pa.int32()),
+            pa.array(np.diff(cuts), pa.int32()),
+            pa.array([_pack(np.diff(places[a:b], prepend=0)) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+            pc.binary_join(lists, " ")], ["owner", "bucket", "n", "places", "words"])
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str):
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode_bucket(lists: pa.Table, tokenizer_json: str) -> pa.Table:
+    """Ids for the words of a bucket's lists; each distinct word is encoded once."""
     words = pc.split_pattern(lists["words"].combine_chunks(), " ").flatten().dictionary_encode()
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-    ids = pa.array(encoded, pa.list_(pa.uint32()))
+    ids = pa.concat_arrays([
+        pa.array([e.ids for e in _tokenizer(tokenizer_json).encode_batch_fast(
+            words.dictionary.slice(i, ENCODED_WORDS).to_pylist(), add_special_tokens=False)], pa.list_(pa.uint32()))
+        for i in range(0, len(words.dictionary), ENCODED_WORDS)])
     bounds = np.concatenate([[0], np.cumsum(lists["n"].to_numpy())]).tolist()
     sizes, packed = [], []
     for a, b in zip(bounds[:-1], bounds[1:]):
@@ -102,6 +121,8 @@ def _place_ids(block: pa.Table, lists: pa.Table) -> pa.Table:
     places, sizes, ids = np.concatenate(places), np.concatenate(sizes), np.concatenate(ids)
     offsets = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    if len(places) != row.column("n_words")[0].as_py():
+        raise ValueError("The documents came in another order when they were read again; store them first")
     at = np.empty(len(places), np.int64)
     at[places] = np.arange(len(places))
     found = words.take(pa.array(at[_unpack(row.column("codes")[0].as_py(), int(bounds[-1]))]))
@@ -122,6 +143,10 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame
     A null text counts as empty and has no ids. Special tokens written out in a
     text are taken as such, none are added, nothing is cut or padded.
 
+    The documents are read twice, once for their words and once for the order
+    of these, and must come in the same partitions and order both times, as
+    stored tables do. A change between the two stops the job.
+
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library whose tokens
     never cross white space. It defaults to ``word_bpe_49k.json`` in the folder
     TOKENIZER_DIR.
@@ -129,13 +154,11 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame
     tokenizer_json = _tokenizer_json(tokenizer_path)
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = cut_lineage(rows.mapInArrow(lambda batches: _blocks(batches, buckets), _BLOCKS)
-                         .withColumn("block", F.monotonically_increasing_id()))
     # A word is listed once per block at most, so no word is too frequent for one bucket.
-    ids = (blocks.select(F.col("block").alias("owner"), F.inline("words")).groupBy("bucket")
+    ids = (rows.mapInArrow(lambda batches: _word_lists(batches, buckets), _LISTS).groupBy("bucket")
            .applyInArrow(lambda lists: _encode_bucket(lists, tokenizer_json),
                          "owner bigint, n int, places binary, sizes binary, ids binary"))
-    texts = blocks.select("block", "doc_id", "bounds", "codes")
+    texts = rows.mapInArrow(_numbered_texts, _TEXTS)
     return texts.groupBy("block").cogroup(ids.groupBy("owner")).applyInArrow(_place_ids, "doc_id bigint, ids binary")
 
 

@@ -101,7 +101,9 @@ def test_encoding_equals_the_tokenizer(spark):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         expected.append((i % 305, np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False)))
     assert sorted((r.doc_id, bytes(r.ids), r.decoded) for r in rows) == sorted(expected)
-    assert bpe.decode(bpe.encode(frame.limit(0))).count() == 0
+    again = bpe.encode(frame.repartition(4), decoded=True).collect()
+    assert sorted((r.doc_id, bytes(r.ids), r.decoded) for r in again) == sorted(expected)
+    assert bpe.encode(frame.limit(0), decoded=True).count() == 0
     assert bpe.decode(bpe.encode(frame.where("text is null"))).collect()[0].decoded == ""
     assert bpe.decode(spark.createDataFrame([(None,)], "ids binary")).collect()[0].decoded is None
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wattlane.llm.words import TextWords, column_slices, range_hashes, text_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 DECODED_IDS = 1 << 20
 ENCODED_WORDS = 10_000
 BUCKETS_PER_PARTITION = 8
@@ -109,8 +109,8 @@ def _encode_bucket(lists: pa.Table, tokenizer_json: str) -> pa.Table:
                      "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(packed, pa.binary())})
 
 
-def _place_ids(block: pa.Table, lists: pa.Table) -> pa.Table:
-    """Ids of a block's documents from those of its distinct words."""
+def _place_ids(block: pa.Table, lists: pa.Table, pieces: pa.Array | None) -> pa.Table:
+    """Ids of a block's documents from those of its distinct words, and their text if ``pieces`` are given."""
     row = block.to_batches()[0]
     doc_id, bounds = row.column("doc_id").flatten(), row.column("bounds").flatten().to_numpy()
     places, sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
@@ -129,7 +129,20 @@ def _place_ids(block: pa.Table, lists: pa.Table) -> pa.Table:
     _, offsets, data = found.buffers()
     edges = np.frombuffer(offsets, np.int32)[bounds]
     ids = pa.Array.from_buffers(pa.binary(), len(doc_id), [None, pa.py_buffer(edges), data])
-    return pa.table({"doc_id": doc_id, "ids": ids})
+    return pa.table({"doc_id": doc_id, "ids": ids} | ({"decoded": _join_pieces(ids, pieces)} if pieces else {}))
+
+
+def _join_pieces(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    """Text of every list of ids: their pieces in order, with a space between them. Null stays null."""
+    ends, texts = np.cumsum(pc.fill_null(pc.binary_length(ids), 0).to_numpy(), dtype=np.int64) // 4, []
+    parts = np.flatnonzero(np.diff(ends // DECODED_IDS, prepend=-1)).tolist()
+    for first, last in zip(parts, [*parts[1:], len(ids)]):
+        own = ids.slice(first, last - first)
+        numbers = np.frombuffer(b"".join(own.fill_null(b"").to_pylist()), "<u4")
+        bounds = np.concatenate([[0], ends[first:last] - (ends[last - 1] - len(numbers))])
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pieces.take(pa.array(numbers))), " ")
+        texts.append(pc.if_else(own.is_valid(), joined, None))
+    return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
 
 def _tokenizer_json(path: str | None) -> str:
@@ -137,12 +150,15 @@ def _tokenizer_json(path: str | None) -> str:
         return file.read()
 
 
-def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def encode(documents: DataFrame, tokenizer_path: str | None = None, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text, as little-endian 32-bit numbers: one row (doc_id, ids) per row of ``documents``.
 
     A null text counts as empty and has no ids. Special tokens written out in a
     text are taken as such, none are added, nothing is cut or padded.
 
+    With ``decoded``, the ids are decoded again on the spot, into a column of
+    that name as of :func:`decode`.
+
     The documents are read twice, once for their words and once for the order
     of these, and must come in the same partitions and order both times, as
     stored tables do. A change between the two stops the job.
@@ -159,7 +175,10 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame
            .applyInArrow(lambda lists: _encode_bucket(lists, tokenizer_json),
                          "owner bigint, n int, places binary, sizes binary, ids binary"))
     texts = rows.mapInArrow(_numbered_texts, _TEXTS)
-    return texts.groupBy("block").cogroup(ids.groupBy("owner")).applyInArrow(_place_ids, "doc_id bigint, ids binary")
+    pieces = vocabulary(tokenizer_json) if decoded else None
+    return (texts.groupBy("block").cogroup(ids.groupBy("owner"))
+            .applyInArrow(lambda block, lists: _place_ids(block, lists, pieces),
+                          "doc_id bigint, ids binary" + ", decoded string" * decoded))
 
 
 def vocabulary(tokenizer_json: str) -> pa.Array:
@@ -184,21 +203,13 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()) // 4
-            parts = np.flatnonzero(np.diff(ends // DECODED_IDS, prepend=-1)).tolist()
-            for first, last in zip(parts, [*parts[1:], batch.num_rows]):
-                own = batch.slice(first, last - first)
-                ids = np.frombuffer(b"".join(own.column(column).fill_null(b"").to_pylist()), "<u4")
-                bounds = pa.array(np.concatenate([[0], ends[first:last] - (ends[last - 1] - len(ids))]), pa.int32())
-                texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(pa.array(ids))), " ")
-                texts = pc.if_else(own.column(column).is_valid(), texts, None)
-                yield pa.RecordBatch.from_arrays([*own.columns, texts], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, _join_pieces(batch.column(column), pieces)], schema.names)
 
     return rows.mapInArrow(join_pieces, schema)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents encoded and decoded again: number of tokens, and digests of the ids and of the decoded text."""
-    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return decode(encoded).select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet"), decoded=True)
+    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -20,7 +20,7 @@ def test_gbt_folds_beat_mean(gbt_fits):
     assert {(x.meter, x.fold) for x in gbt_fits} == {(m, f) for m in {x.meter for x in gbt_fits} for f in range(5)}
     for x in gbt_fits:
         assert x.valid_rmse < x.baseline_rmse, (x.meter, x.fold)
-        assert 1 <= x.n_rounds <= 20
+        assert 1 <= x.n_rounds <= 1000
 
 
 def test_series_means_ignore_the_held_out_fold(spark):
@@ -120,3 +120,20 @@ def test_tune_segments(spark, data_dir):
         assert len(mine) == 3 and sum(r.is_best for r in mine) == 1
         best = next(r for r in mine if r.is_best)
         assert best.valid_rmse == min(r.valid_rmse for r in mine)
+
+
+def test_boosting_ends_by_patience(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.range(1200).select((F.col("id") % 40).cast("double").alias("x"), (F.col("id") % 3 == 0).alias("held"),
+                                    (F.sin(F.col("id") % 40) + F.randn(5) * 0.3).alias("y"))
+    rows = VectorAssembler(inputCols=["x"], outputCol="_features").transform(rows).cache()
+    train, held = rows.where("not held"), rows.where("held")
+    settings = M.GbtSettings(max_depth=2, min_rows_per_node=1)
+    model = M.boost_until_stopped(train, held, settings, "y", 64, patience=5)
+    curve = M.boosted_trees(settings, "y", model.getNumTrees + 5, 64).fit(train).evaluateEachIteration(held, "squared")
+    # More rounds than the first attempt has, and none of the next five is better.
+    assert model.getNumTrees > 6 and min(curve) == curve[model.getNumTrees - 1]
+    assert abs(M.rmse(model.transform(held), "y") ** 2 - min(curve)) < 1e-9
+    capped = M.boost_until_stopped(train, held, M.GbtSettings(max_rounds=3, max_depth=2), "y", 64, patience=5)
+    assert capped.getNumTrees <= 3

@@ -197,7 +197,7 @@ def train_and_predict(spark, data_dir, settings: M.GbtSettings = M.GbtSettings()
 
 
 def tune_segments(spark, data_dir, n_trials: int = 20, seed: int = 0, sample: int = 100_000,
-                  max_rounds: int = 10):
+                  max_rounds: int = 500):
     """Seeded search of boosted-tree settings per meter on a sample, scored on the first contiguous fold."""
     train, _ = training_tables(spark, data_dir)
     picked = series.sample_rows(train.select(*ROW_KEYS), ROW_KEYS, sample, seed)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlane.operators import profile, quality, series
+from wattlane.plans import validation
 from wattlane.sources import tables
 
 KEY_COLS = ["building_id", "meter", "timestamp"]
@@ -64,8 +65,14 @@ def bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flagged_keys(_flagged(spark, data_dir), "is_bad")
 
 
-def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series view minus the bad rows."""
+def remove_outliers(spark: SparkSession, data_dir: str, known_meters_only: bool = False) -> DataFrame:
+    """The series view minus the bad rows.
+
+    No rule covers an unknown meter code, so its readings all stay; with
+    ``known_meters_only`` such codes stop the job with an error that names them.
+    """
+    if known_meters_only:
+        validation.require_known_meters(tables.readings(spark, data_dir))
     return cleaned_history(spark, data_dir)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wattlane import presets as P
 from wattlane.functions.scalar import clip_negative as clip
 from wattlane.operators import blend as B
+from wattlane.operators import ranks
 from wattlane.session import named_path, scratch_path
 from wattlane.sinks import files, store
 from wattlane.sources import tables
@@ -225,6 +226,26 @@ def prediction_density(spark, data_dir, n_bins: int = 50):
                       F.col("n_rows").cast("bigint"), dens.alias("density"))
 
 
+def forecast_intervals(spark, data_dir, model: str = "boosted_trees", low: float = 0.05, high: float = 0.95):
+    """One model's forecast of every request, between bounds that true readings mostly stayed within.
+
+    The bounds are the forecast's log shifted by exact quantiles of the log
+    error on known readings of the same meter and hour of day; null without any.
+    """
+    p, hour = F.col(B.pred_col(model)), F.hour("timestamp").alias("hour")
+    used = joined_actuals(spark, data_dir).where(F.col("row_id").isNotNull() & p.isNotNull() & F.col("actual").isNotNull())
+    errors = used.select("meter", hour, (F.log1p("actual") - F.log1p(p)).alias("error"))
+    bounds = ranks.exact_quantiles(errors, ["meter", "hour"], "error", {"low": low, "high": high})
+
+    def bound(shift: str):
+        return F.round(F.greatest(F.expm1(F.log1p("meter_reading") + F.col(shift)), F.lit(0.0)), 4)
+
+    rows = aligned(spark, data_dir).select("row_id", "meter", hour, p.alias("meter_reading")).join(bounds, ["meter", "hour"], "left")
+    known = F.col("meter_reading").isNotNull() & F.col("low").isNotNull()
+    return rows.select("row_id", "meter_reading", F.when(known, bound("low")).alias("lower_bound"),
+                       F.when(known, bound("high")).alias("upper_bound"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CLEAN_ACTUALS_CTE = """
@@ -346,3 +367,13 @@ g AS (SELECT series, total, CAST(unnest(range(0, 50)) AS INTEGER) AS bin FROM t)
 SELECT g.series, g.bin, bd.lo + g.bin * bd.w AS lower, bd.lo + (g.bin + 1) * bd.w AS upper,
        coalesce(c.n, 0) AS n_rows, coalesce(c.n, 0) / (g.total * bd.w) AS density
 FROM g CROSS JOIN bd LEFT JOIN c USING (series, bin)"""
+
+FORECAST_INTERVALS_SQL = "WITH " + JOINED_CTE + """,
+er AS (SELECT meter, hour("timestamp") AS hr, quantile_cont(ln(1 + actual) - ln(1 + pred_boosted_trees), [0.05, 0.95]) AS q
+       FROM ja WHERE row_id IS NOT NULL AND pred_boosted_trees IS NOT NULL GROUP BY ALL)
+SELECT row_id, pred_boosted_trees AS meter_reading,
+       CASE WHEN pred_boosted_trees IS NOT NULL AND q IS NOT NULL
+            THEN round(greatest(exp(ln(1 + pred_boosted_trees) + q[1]) - 1, 0), 4) END AS lower_bound,
+       CASE WHEN pred_boosted_trees IS NOT NULL AND q IS NOT NULL
+            THEN round(greatest(exp(ln(1 + pred_boosted_trees) + q[2]) - 1, 0), 4) END AS upper_bound
+FROM al LEFT JOIN er ON er.meter = al.meter AND er.hr = hour(al."timestamp")"""

@@ -25,6 +25,8 @@ HISTORY_ORIGIN = datetime(2016, 1, 1)
 # The complete hourly weather grid, both ends included.
 GRID_START = datetime(2015, 12, 31, 19)
 GRID_END = datetime(2017, 3, 31, 23)
+# First hour of the forecast period; weather before it belongs to the history.
+FORECAST_START = datetime(2017, 1, 1)
 
 # Zero-run rules: minimum run length in rows and the summer season in hour indexes.
 ZERO_RUN_MIN_ROWS = 24

@@ -11,7 +11,8 @@ to both. Three steps find every link without comparing all pairs:
    part of the two sets is equal; the hash of each part is a signature, and
    similar sets meet in its bucket.
 3. Sets that meet are compared exactly. Each is first compared with its
-   bucket's first set and its neighbour. Where a bucket's sets are still in
+   bucket's first set and its neighbour, then with the bucket's best linked
+   set, if that is in another group. Where a bucket's sets are still in
    different groups, those outside the largest group are queries against all
    sets of the bucket, in blocks, with short parity bits ahead of the sets.
 """
@@ -35,7 +36,7 @@ BLOCK_SETS = 2048
 _SINGLE_PARTS_BELOW = 64
 _CHUNK_ROWS = 60_000
 _PACKED_SCHEMA = "bucket int, base bigint, hashes binary, places binary, text_ids binary, sizes binary"
-_COUNT_SCHEMA = "row bigint, text_id bigint, n_shingles bigint, n_shared bigint"
+_COUNT_SCHEMA = "base bigint, places binary, counts binary, text_ids binary, sizes binary"
 
 
 def _pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -67,28 +68,37 @@ def _pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    """How many of each row's shingles in this bucket occur in another row too."""
-    hashes, rows, known = [], [], []
-    for line in table.to_pylist():
+    """How many of each row's shingles in this bucket occur in another row too: one packed list per batch of rows."""
+    hashes, rows = [], []
+    lines = sorted(table.to_pylist(), key=lambda line: line["base"])
+    for line in lines:
         places = np.frombuffer(line["places"], np.uint16)
         wide = np.zeros((len(places), 8), np.uint8)
         wide[:, :5] = np.frombuffer(line["hashes"], np.uint8).reshape(-1, 5)
         hashes.append(wide.view(np.uint64).ravel())
         rows.append(line["base"] + places.astype(np.int64))
-        if line["text_ids"] is not None:
-            ids, sizes = (np.frombuffer(line[c], np.int64) for c in ("text_ids", "sizes"))
-            known.append((line["base"] + np.arange(len(ids)), ids, sizes))
     hashes, rows = np.concatenate(hashes), np.concatenate(rows)
     order = np.argsort(hashes)
     same = np.zeros(len(hashes) + 1, bool)
     same[1:-1] = hashes[order][1:] == hashes[order][:-1]
     found, counts = np.unique(rows[order[same[1:] | same[:-1]]], return_counts=True)
-    row, text_id, size = (np.concatenate([k[i] for k in known] or [np.zeros(0, np.int64)]) for i in range(3))
-    none = pa.nulls(len(found), pa.int64())
+    bases = [line["base"] for line in lines]
+    cuts = np.append(np.searchsorted(found, bases), len(found)).tolist()
     return pa.table({
-        "row": pa.array(np.concatenate([found, row])),
-        "text_id": pa.concat_arrays([none, pa.array(text_id)]), "n_shingles": pa.concat_arrays([none, pa.array(size)]),
-        "n_shared": pa.array(np.concatenate([counts, np.zeros(len(row), np.int64)]))})
+        "base": pa.array(bases, pa.int64()),
+        "places": pa.array([(found[a:b] - base).astype(np.uint16).tobytes() for a, b, base in zip(cuts, cuts[1:], bases)], pa.binary()),
+        "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        **{name: pa.array([line[name] for line in lines], pa.binary()) for name in ("text_ids", "sizes")}})
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    """Add up what all buckets have counted for one batch of rows."""
+    lines = table.to_pylist()
+    ids, sizes = next([np.frombuffer(line[c], np.int64) for c in ("text_ids", "sizes")] for line in lines if line["text_ids"] is not None)
+    shared = np.zeros(len(ids), np.int64)
+    for line in lines:
+        shared[np.frombuffer(line["places"], np.uint16)] += np.frombuffer(line["counts"], np.uint32)
+    return pa.table({"text_id": ids, "n_shingles": sizes, "n_shared": shared})
 
 
 def shared_shingles(texts: DataFrame) -> DataFrame:
@@ -98,8 +108,7 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
     packed = texts.select(F.monotonically_increasing_id().alias("row"), "text_id", "text").mapInArrow(
         lambda batches: _pack(batches, buckets), _PACKED_SCHEMA)
     counted = packed.groupBy("bucket").applyInArrow(_count_shared, _COUNT_SCHEMA)
-    return counted.groupBy("row").agg(F.max("text_id").alias("text_id"), F.max("n_shingles").alias("n_shingles"),
-                                      F.sum("n_shared").alias("n_shared")).drop("row")
+    return counted.groupBy("base").applyInArrow(_add_counts, "text_id bigint, n_shingles bigint, n_shared bigint")
 
 
 def size_bands(largest: int) -> np.ndarray:
@@ -282,16 +291,33 @@ def similar_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return links_in_buckets(shared_buckets(signatures(sets)), sets, similarity)
 
 
+def split_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets whose texts are still in several groups, each with its group (``root``)."""
+    roots = connected(links).withColumnRenamed("node", "text_id")
+    placed = members.join(roots, "text_id", "left").select("bucket", "text_id", F.coalesce("root", "text_id").alias("root"))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
+    return cut_lineage(placed.join(split.select("bucket"), "bucket"))
+
+
+def hub_pairs(split: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of each bucket's best linked text with the bucket's texts in other groups.
+
+    Near copies of one text often resemble only that text, which has most links of them all.
+    """
+    degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").count()
+    hubs = split.join(degrees, "text_id", "left").groupBy("bucket").agg(
+        F.max_by(F.struct("text_id", "root"), F.struct(F.coalesce("count", F.lit(0)), "text_id")).alias("_hub"))
+    met = split.join(hubs, "bucket").where("root != _hub.root")
+    return met.select(F.least("_hub.text_id", "text_id").alias("a"), F.greatest("_hub.text_id", "text_id").alias("b")).distinct()
+
+
 def links_in_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Enough links between similar texts of shared buckets to join every group of them."""
     links = cut_lineage(similar_pairs(first_partners(members), sets, similarity))
-    roots = connected(links).withColumnRenamed("node", "text_id")
     # Buckets of up to three sets are fully compared by now.
-    placed = (members.where("_n > 3").join(roots, "text_id", "left")
-              .select("bucket", "text_id", F.coalesce("root", "text_id").alias("root")))
-    split = placed.groupBy("bucket").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
-    split = cut_lineage(placed.join(split.select("bucket"), "bucket"))
-    return links.union(links_between_groups(split, sets, similarity))
+    split = split_buckets(members.where("_n > 3"), links)
+    links = cut_lineage(links.union(similar_pairs(hub_pairs(split, links), sets, similarity)))
+    return links.union(links_between_groups(split_buckets(split.drop("root"), links), sets, similarity))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:

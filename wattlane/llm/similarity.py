@@ -11,8 +11,7 @@ to both. Three steps find every link without comparing all pairs:
    part of the two sets is equal; the hash of each part is a signature, and
    similar sets meet in its bucket.
 3. Sets that meet are compared exactly. Each is first compared with its
-   bucket's first set and its neighbour, then with the bucket's best linked
-   set, if that is in another group. Where a bucket's sets are still in
+   bucket's first set and its neighbour. Where a bucket's sets are still in
    different groups, those outside the largest group are queries against all
    sets of the bucket, in blocks, with short parity bits ahead of the sets.
 """
@@ -33,6 +32,7 @@ from wattlane.session import cut_lineage
 SIMILARITY = 0.75
 BROADCAST_ROWS = 2_000_000
 BLOCK_SETS = 2048
+FIRST_BUCKETS = 16
 _SINGLE_PARTS_BELOW = 64
 _CHUNK_ROWS = 60_000
 _PACKED_SCHEMA = "bucket int, base bigint, hashes binary, places binary, text_ids binary, sizes binary"
@@ -215,9 +215,20 @@ def _parity_rows(parts: list[bytes]) -> np.ndarray:
     return np.ascontiguousarray(np.stack(rows, axis=1))
 
 
-def _near_pairs(ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, words: np.ndarray, asked: int,
-                similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of the first ``asked`` sets with later ones of other groups that may be similar by their parities."""
+def _met_before(left: np.ndarray, right: np.ndarray, bucket: int) -> np.ndarray:
+    """Which pairs share a bucket with a smaller number, as far as their first buckets tell."""
+    met = np.zeros(len(left), bool)
+    for column in left.T:
+        met |= ((right == column[:, None]) & (column < bucket)[:, None]).any(axis=1)
+    return met
+
+
+def _near_pairs(ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, firsts: np.ndarray, bucket: int, words: np.ndarray,
+                asked: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of the first ``asked`` sets with later ones of other groups that may be similar by their parities.
+
+    A pair that meets in several buckets is reported by the first of them.
+    """
     found = []
     step = max(1, 200_000 // len(ids))
     for start in range(0, asked, step):
@@ -229,6 +240,8 @@ def _near_pairs(ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, words: np
         both = sizes[start:stop, None] + sizes[None, start:]
         near = apart * (1 + similarity) <= both * (1 - similarity) + 1e-6
         i, j = np.nonzero(near & (roots[start:stop, None] != roots[None, start:]))
+        fresh = ~_met_before(firsts[start + i], firsts[start + j], bucket)
+        i, j = i[fresh], j[fresh]
         found.append((ids[start + i], ids[start + j]))
     return tuple(np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in (0, 1))
 
@@ -257,24 +270,30 @@ def links_between_groups(split: DataFrame, sets: DataFrame, similarity: float) -
     places = (F.when(F.col("_chunks") == 1, F.array(place(F.lit(0), F.lit(0), asked)))
               .when(asked, F.concat(as_query, as_other)).otherwise(as_other))
     dealt = split.join(plan, "bucket").select("bucket", "text_id", "root", F.explode(places).alias("_p"))
-    short = cut_lineage(parities(sets.join(split.select("text_id").distinct(), "text_id")))
-    member = F.struct("_p.query", "text_id", "root", "size", "parity")
+    # A text's first buckets tell where two texts have met already; missing ones are filled up with the last.
+    firsts = split.groupBy("text_id").agg(F.slice(F.sort_array(F.collect_list("bucket")), 1, FIRST_BUCKETS).alias("firsts"))
+    filled = F.concat("firsts", F.array_repeat(F.element_at("firsts", -1), F.lit(FIRST_BUCKETS) - F.size("firsts")))
+    short = cut_lineage(parities(sets.join(split.select("text_id").distinct(), "text_id"))
+                        .join(firsts.select("text_id", filled.alias("firsts")), "text_id"))
+    member = F.struct("_p.query", "text_id", "root", "size", "parity", "firsts")
     blocks = dealt.join(short, "text_id").groupBy("bucket", "_p.block", "_p.chunk").agg(F.collect_list(member).alias("members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(0)
+            buckets, lists = batch.column(0).to_pylist(), batch.column(1)
             bounds = lists.offsets.to_numpy().tolist()
             query, ids, roots, sizes = (lists.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+            firsts = lists.values.field(5).flatten().to_numpy().reshape(-1, FIRST_BUCKETS)
             parity, found = lists.values.field(4), []
-            for a, b in zip(bounds[:-1], bounds[1:]):
+            for bucket, a, b in zip(buckets, bounds[:-1], bounds[1:]):
                 order = a + np.argsort(~query[a:b], kind="stable")
                 words = _parity_rows(parity.take(pa.array(order)).to_pylist())
-                found.append(_near_pairs(ids[order], roots[order], sizes[order], words, int(query[a:b].sum()), similarity))
+                found.append(_near_pairs(ids[order], roots[order], sizes[order], firsts[order], bucket, words,
+                                         int(query[a:b].sum()), similarity))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)], ["a", "b"])
 
-    near = blocks.select("members").mapInArrow(compare, "a bigint, b bigint")
+    near = blocks.select("bucket", "members").mapInArrow(compare, "a bigint, b bigint")
     near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return similar_pairs(cut_lineage(near), sets, similarity)
 
@@ -291,33 +310,16 @@ def similar_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return links_in_buckets(shared_buckets(signatures(sets)), sets, similarity)
 
 
-def split_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the buckets whose texts are still in several groups, each with its group (``root``)."""
-    roots = connected(links).withColumnRenamed("node", "text_id")
-    placed = members.join(roots, "text_id", "left").select("bucket", "text_id", F.coalesce("root", "text_id").alias("root"))
-    split = placed.groupBy("bucket").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
-    return cut_lineage(placed.join(split.select("bucket"), "bucket"))
-
-
-def hub_pairs(split: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs of each bucket's best linked text with the bucket's texts in other groups.
-
-    Near copies of one text often resemble only that text, which has most links of them all.
-    """
-    degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").count()
-    hubs = split.join(degrees, "text_id", "left").groupBy("bucket").agg(
-        F.max_by(F.struct("text_id", "root"), F.struct(F.coalesce("count", F.lit(0)), "text_id")).alias("_hub"))
-    met = split.join(hubs, "bucket").where("root != _hub.root")
-    return met.select(F.least("_hub.text_id", "text_id").alias("a"), F.greatest("_hub.text_id", "text_id").alias("b")).distinct()
-
-
 def links_in_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Enough links between similar texts of shared buckets to join every group of them."""
     links = cut_lineage(similar_pairs(first_partners(members), sets, similarity))
+    roots = connected(links).withColumnRenamed("node", "text_id")
     # Buckets of up to three sets are fully compared by now.
-    split = split_buckets(members.where("_n > 3"), links)
-    links = cut_lineage(links.union(similar_pairs(hub_pairs(split, links), sets, similarity)))
-    return links.union(links_between_groups(split_buckets(split.drop("root"), links), sets, similarity))
+    placed = (members.where("_n > 3").join(roots, "text_id", "left")
+              .select("bucket", "text_id", F.coalesce("root", "text_id").alias("root")))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
+    split = cut_lineage(placed.join(split.select("bucket"), "bucket"))
+    return links.union(links_between_groups(split, sets, similarity))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:

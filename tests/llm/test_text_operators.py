@@ -280,3 +280,13 @@ def test_fingerprint_query_groups_all_near_copies_of_a_band(spark, tmp_path):
     got = fingerprints.fingerprinted_documents(spark, str(tmp_path)).select("doc_id", "group_id").collect()
     root = components(rows)
     assert len(got) == len(rows) + 1 and all(r.group_id == root.get(r.doc_id) for r in got)
+
+
+def test_pairs_that_meet_in_several_buckets_are_compared_once():
+    ids, roots, sizes = np.array([1, 2, 3]), np.array([1, 2, 3]), np.array([50, 50, 50])
+    words = np.zeros((2, 3), np.uint64)
+    firsts = np.array([[3, 5, 5], [3, 5, 7], [5, 7, 7]])
+    found = {bucket: {tuple(sorted(pair)) for pair in zip(*(x.tolist() for x in similarity._near_pairs(
+        ids[own], roots[own], sizes[own], firsts[own], bucket, words[:, own], len(own), 0.75)))}
+        for bucket, own in ((3, [0, 1]), (5, [0, 1, 2]), (7, [1, 2]))}
+    assert found == {3: {(1, 2)}, 5: {(1, 3), (2, 3)}, 7: set()}

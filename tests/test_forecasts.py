@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 from wattlane.operators import blend as B
 from wattlane.plans import forecasts as Fc
 from wattlane.sinks import store
+from wattlane.sources import tables
 
 CASES = [
     (Fc.clean_actuals, Fc.CLEAN_ACTUALS_SQL),
@@ -96,3 +97,24 @@ def test_ingest_quarantine(spark):
     assert reasons == ["repeated row", "unknown model", "unknown row_id"]
     cov = {r.model: r.n_missing for r in Fc.template_coverage(valid, template).collect()}
     assert cov == {"boosted_trees": 1, "embedding_net": 1, "sequence_net": 2}
+
+
+def test_blend_is_fitted_without_the_site_it_is_scored_at(spark, data_dir):
+    """Errors follow from the returned blend, and a site's own readings don't change its B."""
+    sites = tables.buildings(spark, data_dir).select("building_id", "site_id")
+    joined = Fc.joined_actuals(spark, data_dir).join(sites, "building_id").cache()
+    candidates = B.blend_candidates(3)
+    found = {r.site_id: r for r in Fc.blend_transfer(spark, data_dir).collect()}
+    assert len(found) > 1 and len({r.n_fit + r.n_held for r in found.values()}) == 1
+    for site, r in found.items():
+        weights = [r[f"w_{m}"] for m in Fc.MODELS]
+        assert -2 <= r.p <= 2 and min(weights) >= 0 and sum(weights) == pytest.approx(1)
+        same = [B.BlendCandidate(r.p, tuple(weights))]
+        assert B.fit_blend(joined.where(F.col("site_id") == site), Fc.MODELS, same).first().rmse == pytest.approx(r.error_blend)
+        best = B.fit_blend(joined.where(F.col("site_id") != site), Fc.MODELS, candidates).first()
+        assert (best.p, best.n_rows) == (r.p, r.n_fit)
+    site = min(found)
+    changed = joined.withColumn("actual", F.when(F.col("site_id") == site, F.col("actual") * 9 + 5).otherwise(F.col("actual")))
+    again = {r.site_id: r for r in B.fit_without_each(changed, Fc.MODELS, candidates, "site_id").collect()}[site]
+    assert again.p == found[site].p and again.error_blend != found[site].error_blend
+    joined.unpersist()

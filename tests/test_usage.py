@@ -21,6 +21,7 @@ JOBS = {
     "weather_adjusted_change": (usage.weather_adjusted_change, usage.WEATHER_ADJUSTED_CHANGE_SQL),
     "peak_demand_forecast": (usage.peak_demand_forecast, usage.PEAK_DEMAND_SQL),
     "forecast_intervals": (forecasts.forecast_intervals, forecasts.FORECAST_INTERVALS_SQL),
+    "building_similarity": (usage.building_similarity, usage.BUILDING_SIMILARITY_SQL),
 }
 
 

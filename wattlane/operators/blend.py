@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlane.functions.scalar import clip_negative
+from wattlane.session import cut_lineage
 
 
 def pred_col(model: str) -> str:
@@ -155,6 +156,35 @@ def fit_blend(joined: DataFrame, models, candidates: list[BlendCandidate]) -> Da
                       F.sqrt("_b.mse").alias("rmse"), F.col("n_rows").cast("bigint"))
 
 
+def fit_without_each(joined: DataFrame, models, candidates: list[BlendCandidate], group: str) -> DataFrame:
+    """Per group, the candidate that fits all other groups best, and how it does on the group itself.
+
+    Uses rows with a row_id, an actual and every forecast. Squared errors are
+    summed once per group and candidate; leaving a group out adds up those of the
+    others, so the rows are read once and a group never affects its own choice.
+    With the single models among ``candidates``, no choice fits worse than these.
+    """
+    needed = ["row_id", "actual", *[pred_col(m) for m in models]]
+    xs = [F.log1p(F.col(pred_col(m))) for m in models]
+    y = F.log1p("actual")
+    blends = [generalized_mean(xs, c.weights, c.p) for c in candidates]
+    sums = cut_lineage(joined.dropna(subset=needed).groupBy(group).agg(
+        F.count("*").alias("n_held"), F.array(*[F.sum(F.pow(b - y, 2)) for b in blends]).alias("errors"),
+        *[F.sqrt(F.avg(F.pow(x - y, 2))).alias(f"error_{m}") for x, m in zip(xs, models)]))
+    rows = sums.select(group, "n_held", F.posexplode("errors").alias("k", "error"))
+    others = rows.toDF("_other", "_n", "k", "_error")
+    fits = rows.join(others, "k").where(F.col(group) != F.col("_other")).groupBy(group, "k", "n_held", "error").agg(
+        F.sum("_n").alias("n_fit"), F.sum("_error").alias("fit_error"))
+    best = fits.groupBy(group).agg(F.min_by(F.struct("k", "n_fit", "error"), F.struct("fit_error", "k")).alias("best"))
+    weights = [f"w_{m}" for m in models]
+    settings = joined.sparkSession.createDataFrame(
+        [(k, float(c.p), *map(float, c.weights)) for k, c in enumerate(candidates)],
+        "k int, p double, " + ", ".join(f"{w} double" for w in weights))
+    return (best.select(group, "best.*").join(sums, group).join(settings, "k")
+            .select(group, "n_fit", "n_held", "p", *weights, F.sqrt(F.col("error") / F.col("n_held")).alias("error_blend"),
+                    *[f"error_{m}" for m in models]))
+
+
 def fill_template(template: DataFrame, values: DataFrame, value: str = "meter_reading") -> DataFrame:
     """Template rows with ``values``' non-null value by row_id, else the template value."""
     v = values.where(F.col(value).isNotNull()).select("row_id", F.col(value).alias("_v"))

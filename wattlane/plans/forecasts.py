@@ -120,6 +120,16 @@ def fit_blend(spark, data_dir, n_trials: int = 20, seed: int = 0):
     return B.fit_blend(joined_actuals(spark, data_dir), MODELS, cands)
 
 
+def blend_transfer(spark, data_dir, n_trials: int = 20, seed: int = 0):
+    """Does a blend help at sites without known readings? Fit it without one site, then score it there, for each site.
+
+    Errors are root mean squares on the log scale, for the blend and every single model.
+    """
+    sites = tables.buildings(spark, data_dir).select("building_id", "site_id")
+    rows = joined_actuals(spark, data_dir).join(sites, "building_id")
+    return B.fit_without_each(rows, MODELS, B.blend_candidates(len(MODELS), n_trials, seed), "site_id")
+
+
 def fill_template(spark, data_dir, model: str = "sequence_net"):
     """One model's raw forecasts written into the template by row id."""
     p = tables.predictions(spark, data_dir).where(F.col("model") == model)

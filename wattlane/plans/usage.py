@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlane import presets as P
 from wattlane.functions.calendar import ntz, truncate_ts, wall_seconds
 from wattlane.operators import blend as B
-from wattlane.operators import joins, quality, series
+from wattlane.operators import joins, quality, series, similar
 from wattlane.operators import weather as W
 from wattlane.plans import cleaning, forecasts
 from wattlane.plans import weather as weather_jobs
@@ -195,6 +195,26 @@ def peak_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         (-F.col("peak.top.id")).alias("top_building_id"), F.try_divide("peak.top.value", "peak.demand").alias("top_share"))
 
 
+def building_similarity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every building meter, the ``k`` buildings of the same use with the most similar daily load profile.
+
+    A profile is the mean cleaned reading of each hour of day over the mean of
+    those 24, so size doesn't matter; series without readings in all 24 hours or
+    without usage have none. A new building's readings can be filled from these.
+    """
+    hours = cleaning.cleaned_history(spark, data_dir).where(F.col("meter_reading").isNotNull()).groupBy(
+        *SERIES, F.hour("timestamp").alias("hour")).agg(F.avg("meter_reading").alias("mean"))
+    days = hours.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("hour", "mean"))).alias("hours"),
+                                      F.avg("mean").alias("level")).where((F.size("hours") == 24) & (F.col("level") > 0))
+    uses = tables.buildings(spark, data_dir).select("building_id", _use().alias("use")).where(F.col("use").isNotNull())
+    shapes = days.join(uses, "building_id").select(
+        F.struct("meter", "use").alias("peers"), F.col("building_id").alias("id"),
+        F.transform("hours", lambda h: h["mean"] / F.col("level")).alias("shape"))
+    found = similar.nearest_shapes(shapes.withColumn("peers", F.to_json("peers")), "peers", 24, k)
+    return found.select(F.col("id").alias("building_id"), F.get_json_object("peers", "$.meter").cast("int").alias("meter"),
+                        "rank", F.col("other_id").alias("similar_building_id"), "distance")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 RELIABLE_CTE = cleaning.ZERO_RUN_CTES + """,
@@ -282,3 +302,16 @@ SELECT p.site_id, p.meter, CAST(date_trunc('month', p."timestamp") AS DATE) AS m
        demand AS peak_demand, mean / nullif(demand, 0) AS load_factor, n AS n_buildings, building_id AS top_building_id,
        v / nullif(demand, 0) AS top_share
 FROM p JOIN t USING (site_id, meter, "timestamp") WHERE r = 1 AND k = 1"""
+
+BUILDING_SIMILARITY_SQL = "WITH " + cleaning.ZERO_RUN_CTES + """,
+hourly AS (SELECT building_id, meter, hour("timestamp") AS hr, avg(meter_reading) AS m FROM flags
+      WHERE NOT (forbidden_zero OR heating OR cooling OR bad_period OR spike) AND meter_reading IS NOT NULL GROUP BY ALL),
+lev AS (SELECT building_id, meter, avg(m) AS mean FROM hourly GROUP BY ALL HAVING count(*) = 24 AND avg(m) > 0),
+prof AS (SELECT building_id, meter, hr, m / mean AS x, nullif(lower(trim(primary_use)), '') AS used
+      FROM hourly JOIN lev USING (building_id, meter) JOIN building_meta USING (building_id)),
+dist AS (SELECT a.building_id, a.meter, b.building_id AS similar_building_id, round(sqrt(sum((a.x - b.x) ^ 2)), 6) AS distance
+      FROM prof a JOIN prof b ON a.meter = b.meter AND a.used = b.used AND a.hr = b.hr AND a.building_id <> b.building_id GROUP BY ALL)
+SELECT building_id, meter,
+       CAST(row_number() OVER (PARTITION BY building_id, meter ORDER BY distance, similar_building_id) AS INTEGER) AS rank,
+       similar_building_id, distance
+FROM dist QUALIFY rank <= 5"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wattlane.operators import models as M
 from wattlane.plans import modeling as Mo
 from wattlane.plans import forecasts as Fc
+from wattlane.sinks import files, store
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,34 @@ def test_ensemble_predict_and_train(spark, data_dir, duck_con, tmp_path):
     assert manifest.count() == 1
 
 
+def test_forecast_from_raw(spark, data_dir, tmp_path):
+    root = str(tmp_path / "raw")
+    rows = Mo.forecast_from_raw(spark, data_dir, out=root)
+    requests = spark.read.parquet(f"{data_dir}/forecast_requests.parquet")
+    template = spark.read.parquet(f"{data_dir}/submission_template.parquet")
+    assert rows.count() == template.count() == rows.join(template, "row_id").count()
+    by_source = {r.source: r for r in rows.groupBy("source").agg(
+        F.count("*").alias("n"), F.count("forecast").alias("with_forecast"), F.min("forecast").alias("least"),
+        F.count_if(F.col("meter_reading") != F.col("forecast")).alias("changed")).collect()}
+    assert by_source["blend"].changed == 0 and all(r.least >= 0 for r in by_source.values() if r.with_forecast)
+    # On known readings, the forecast beats the mean of each series.
+    train, _ = Mo.training_tables(spark, data_dir)
+    means = train.groupBy("building_id", "meter").agg(F.avg("target").alias("m"))
+    overall = train.agg(F.avg("target")).first()[0]
+    known = rows.where("source = 'known' AND forecast IS NOT NULL").join(requests, "row_id").join(
+        means, ["building_id", "meter"], "left")
+    y = F.log1p("meter_reading")
+    score = known.agg(F.sqrt(F.avg(F.pow(F.log1p("forecast") - y, 2))).alias("blend"),
+                      F.sqrt(F.avg(F.pow(F.coalesce("m", F.lit(overall)) - y, 2))).alias("mean")).first()
+    errors = {r.model: r.rmsle for r in store.read_table(spark, f"{root}/errors").collect()}
+    assert score.blend < score.mean and errors["blend"] == pytest.approx(score.blend)
+    assert errors["blend"] <= min(errors[m] for m in Mo.FAMILIES) + 1e-9
+    assert {r.family for r in store.read_table(spark, f"{root}/manifest").collect()} == set(Mo.FAMILIES)
+    assert {r.family for r in store.read_table(spark, f"{root}/cv_summary").collect()} == set(Mo.FAMILIES)
+    published = files.read_forecast_csv(spark, f"{root}/forecast")
+    assert published.join(rows, ["row_id", "meter_reading"]).count() == rows.count()
+
+
 def test_model_store_round_trip(spark, data_dir, tmp_path):
     manifest = Mo.model_store(spark, data_dir, out=str(tmp_path / "ms")).collect()
     fams = {r.family for r in manifest}

@@ -14,9 +14,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattlane.operators import blend as B
 from wattlane.operators import models as M
 from wattlane.operators import series, splits
-from wattlane.plans import repair
+from wattlane.plans import forecasts, repair
 from wattlane.session import dataset_path, scratch_path
 from wattlane.sinks import files, store
 from wattlane.sources import tables
@@ -36,6 +37,7 @@ FM_CATEGORICAL = ("building_id", "site_id", "use_code", "meter", "hour", "weekda
 FM_NUMERIC = ("log_square_feet", "age", "air_temperature", "dew_temperature", "wind_speed")
 GBT_FOLDS = 5
 FM_FOLDS = 4
+FAMILIES = ("boosted_trees", "latent_factors")
 INPUT_TABLES = ("meter_readings", "building_meta", "weather_hourly", "forecast_requests")
 # Stage tables and fitted models of this application, by (application, data folder, input files, settings):
 # the jobs below share one fit instead of refitting the same models.
@@ -241,3 +243,58 @@ def model_store(spark, data_dir, out: str | None = None):
     store.store_table(spark.createDataFrame(rows, M.MANIFEST_SCHEMA), f"{root}/manifest")
     return store.read_table(spark, f"{root}/manifest")
 
+
+
+def store_families(spark: SparkSession, fits: dict, root: str) -> None:
+    """Store every family's models with one manifest, their fold scores and their mean error per meter."""
+    manifest, scores, means = [], None, None
+    for family, of_family in fits.items():
+        manifest += M.save_models(of_family, f"{root}/models", family)
+        folds = M.fits_table(spark, of_family)
+        mean = M.cv_summary(folds).withColumn("family", F.lit(family))
+        folds = folds.withColumn("family", F.lit(family))
+        scores = folds if scores is None else scores.unionByName(folds)
+        means = mean if means is None else means.unionByName(mean)
+    store.store_table(spark.createDataFrame(manifest, M.MANIFEST_SCHEMA), f"{root}/manifest")
+    store.store_table(scores, f"{root}/fold_scores")
+    store.store_table(means, f"{root}/cv_summary")
+
+
+def forecast_from_raw(spark, data_dir, n_trials: int = 20, seed: int = 0, out: str | None = None):
+    """From the delivered tables to the published forecast, in one job.
+
+    Cleans the history, repairs the weather, trains boosted trees and
+    factorization machines per meter, and blends their forecasts with the
+    exponent and weights that fit the known readings best (equal weights where
+    none are known). ``meter_reading`` is the known reading, else the blend, else
+    the template's value, as ``source`` says. Below ``out`` it stores the models,
+    their cross-validated errors, the error of each family and of the blend on
+    known readings, the chosen blend, and the forecast file.
+    """
+    root = out or dataset_path(spark, data_dir, "forecast_from_raw")
+    gbts, reqs = fitted_gbts(spark, data_dir)
+    fits = dict(zip(FAMILIES, (gbts, fitted_fms(spark, data_dir))))
+    store_families(spark, fits, root)
+    inputs = dict(zip(FAMILIES, (reqs, _fm_frame(reqs))))
+    scored = [_scored_requests(fits[m], inputs[m]).withColumn("model", F.lit(m)) for m in FAMILIES]
+    requests, actuals = tables.requests(spark, data_dir), forecasts.clean_actuals(spark, data_dir)
+    aligned = repair.materialize(B.align_predictions(requests, scored[0].unionByName(scored[1]), FAMILIES),
+                                 f"{root}/family_forecasts")
+
+    known = B.join_actuals(actuals, aligned, FAMILIES)
+    chosen = repair.materialize(B.fit_blend(known, FAMILIES, B.blend_candidates(len(FAMILIES), n_trials, seed)),
+                                f"{root}/blend_params").first()
+    weights, p = [chosen[f"w_{m}"] for m in FAMILIES], chosen["p"]
+    if p is None:
+        weights, p = [1 / len(FAMILIES)] * len(FAMILIES), 1.0
+    blended = B.blend(aligned, FAMILIES, weights, p).select("row_id", F.col("meter_reading").alias("forecast"))
+    store.store_table(B.error_metrics(known.join(blended.withColumnRenamed("forecast", B.pred_col("blend")), "row_id", "left"),
+                                      [*FAMILIES, "blend"]), f"{root}/errors")
+
+    true_values = requests.join(actuals, ROW_KEYS).select("row_id", F.col("meter_reading").alias("_known"))
+    rows = tables.template(spark, data_dir).join(blended, "row_id", "left").join(true_values, "row_id", "left")
+    source = F.when(F.col("_known").isNotNull(), "known").when(F.col("forecast").isNotNull(), "blend").otherwise("template")
+    final = repair.materialize(rows.select("row_id", "forecast", F.coalesce("_known", "forecast", "meter_reading").alias(
+        "meter_reading"), source.alias("source")), f"{root}/rows")
+    files.write_forecast_csv(final, f"{root}/forecast")
+    return final

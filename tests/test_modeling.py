@@ -35,6 +35,14 @@ def test_series_means_ignore_the_held_out_fold(spark):
     assert after[1][0] == 3.0 and after[2][0] is None and after[1][1] == 32.0
 
 
+def test_building_statistics_ignore_the_held_out_fold(spark):
+    rows = [(1, 0, 90.0), (1, 1, 2.0), (1, 2, 4.0), (1, 2, 9.0), (2, 0, 1.0)]
+    table = spark.createDataFrame(rows, "building_id int, fold int, target double")
+    one, two = Mo.building_stats(table, "fold", [0]).orderBy("building_id").collect()
+    assert (one.building_mean_0, one.building_median_0, one.building_min_0, one.building_max_0) == (5.0, 4.0, 2.0, 9.0)
+    assert one.building_std_0 == pytest.approx(13 ** 0.5) and two.building_mean_0 is None
+
+
 def test_input_version_follows_the_files(spark, tmp_path):
     for name in Mo.INPUT_TABLES:
         spark.range(3).write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -151,6 +159,26 @@ def test_tune_segments(spark, data_dir):
         assert best.valid_rmse == min(r.valid_rmse for r in mine)
 
 
+def test_tuned_training(spark, data_dir, tmp_path):
+    root = str(tmp_path / "tuned")
+    rows = Mo.tuned_training(spark, data_dir, n_trials=2, trial_rounds=20, max_rounds=40, out=root).collect()
+    kept: dict = {}
+    for r in Mo.select_important(spark, data_dir, min_splits=0).collect():
+        kept.setdefault(r.meter, []).append(r.feature)
+    requests = spark.read.parquet(f"{data_dir}/forecast_requests.parquet")
+    for meter in {r.meter for r in rows}:
+        own = [r for r in rows if r.meter == meter]
+        assert sorted(r.fold for r in own) == list(range(5)) and len({r.n_train + r.n_valid for r in own}) == 1
+        assert len({r.params for r in own}) == 1
+        assert all(r.features == sorted(kept.get(meter, M.feature_order(Mo.GBT_SPEC))) for r in own)
+    history = Mo.training_tables(spark, data_dir)[0].groupBy("meter").agg(F.stddev_pop("target").alias("spread"))
+    means = {r.meter: r.cv_rmse for r in store.read_table(spark, f"{root}/cv_summary").collect()}
+    assert all(means[r.meter] < r.spread for r in history.collect()) and None in means
+    forecast = files.read_forecast_csv(spark, f"{root}/forecast")
+    assert forecast.join(requests, "row_id").where("meter_reading >= 0").count() == requests.count() == forecast.count()
+    assert store.read_table(spark, f"{root}/manifest").count() == len(rows)
+
+
 def test_boosting_ends_by_patience(spark):
     from pyspark.ml.feature import VectorAssembler
 

@@ -9,7 +9,9 @@ fit reads a plain Parquet table instead of re-running the feature plan.
 
 from __future__ import annotations
 
+import json
 import math
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ FM_CATEGORICAL = ("building_id", "site_id", "use_code", "meter", "hour", "weekda
 FM_NUMERIC = ("log_square_feet", "age", "air_temperature", "dew_temperature", "wind_speed")
 GBT_FOLDS = 5
 FM_FOLDS = 4
+# Inputs learned from readings; tuned models get each without the fold that they hold out.
+LEARNED = ("series_mean", *repair.TARGET_STATS)
 FAMILIES = ("boosted_trees", "latent_factors")
 INPUT_TABLES = ("meter_readings", "building_meta", "weather_hourly", "forecast_requests")
 # Stage tables and fitted models of this application, by (application, data folder, input files, settings):
@@ -61,15 +65,25 @@ def series_means(rows: DataFrame, fold_col: str, folds) -> DataFrame:
         *[F.avg(F.when(F.col(fold_col) != f, F.col(TARGET))).alias(f"series_mean_{f}") for f in folds])
 
 
-def _prepare(df: DataFrame, keep) -> DataFrame:
+def building_stats(rows: DataFrame, fold_col: str, folds) -> DataFrame:
+    """Per building, ``<statistic>_<fold>``: statistics of its target over the rows outside each fold."""
+    columns = []
+    for f in folds:
+        y = F.when(F.col(fold_col) != f, F.col(TARGET))
+        stats = (F.avg(y), F.median(y), F.min(y), F.max(y), F.stddev_samp(y))
+        columns += [c.alias(f"{name}_{f}") for name, c in zip(repair.TARGET_STATS, stats)]
+    return rows.groupBy("building_id").agg(*columns)
+
+
+def _prepare(df: DataFrame, keep, by_fold=GBT_SPEC.by_fold) -> DataFrame:
     def category(c: str):
         step = CATEGORY_STEPS.get(c, 1)
         x = F.bround(F.col(c).cast("double") / F.lit(step), 0) * F.lit(step)
         return x.cast("bigint").cast("string").alias(c)
 
     cats = [category(c) for c in CATEGORICAL]
-    numeric = [c for c in NUMERIC if c not in GBT_SPEC.by_fold]
-    numeric += [f"{c}_{f}" for c in GBT_SPEC.by_fold for f in range(GBT_FOLDS)]
+    numeric = [c for c in NUMERIC if c not in by_fold]
+    numeric += [f"{c}_{f}" for c in by_fold for f in range(GBT_FOLDS)]
     nums = [F.coalesce(F.col(c).cast("double"), F.lit(M.MISSING)).alias(c) for c in numeric]
     extra = [F.col(c).cast("string").alias(f"fm_{c}") for c in ("building_id", "meter")]
     return df.select(*keep, *nums, *cats, *extra)
@@ -98,6 +112,27 @@ def _training_tables(spark: SparkSession, data_dir: str):
     return (repair.materialize(train, f"{root}/train"), repair.materialize(reqs, f"{root}/requests"))
 
 
+def tuned_tables(spark: SparkSession, data_dir: str):
+    """(training rows with contiguous folds, request rows) with weather in local time, both stored.
+
+    Every input learned from readings has a column per held-out fold, made without that fold's rows.
+    """
+    root = dataset_path(spark, data_dir, "tuned_inputs")
+    hist, req = repair.build_tables(spark, data_dir, local_time=True)
+    folds = range(GBT_FOLDS)
+    hist = splits.contiguous_folds(hist.where(F.col(TARGET).isNotNull()), "meter", "timestamp", "building_id", GBT_FOLDS)
+    hist = repair.materialize(hist, f"{root}/history")
+    means = repair.materialize(series_means(hist, "fold", folds), f"{root}/series_means")
+    stats = repair.materialize(building_stats(hist, "fold", folds), f"{root}/building_stats")
+
+    def learned(rows: DataFrame, keep) -> DataFrame:
+        joined = rows.join(means, ["building_id", "meter"], "left").join(stats, "building_id", "left")
+        return _prepare(joined, keep, LEARNED)
+
+    return (repair.materialize(learned(hist, [*ROW_KEYS, TARGET, "fold"]), f"{root}/train"),
+            repair.materialize(learned(req, ["row_id", *ROW_KEYS]), f"{root}/requests"))
+
+
 def _fm_frame(df: DataFrame) -> DataFrame:
     """Rename the string copies of building and meter so the factorization machine indexes them."""
     return df.withColumn("building_id", F.col("fm_building_id")).withColumn("meter_code", F.col("fm_meter"))
@@ -212,6 +247,44 @@ def tune_segments(spark, data_dir, n_trials: int = 20, seed: int = 0, sample: in
     return M.tune(rows, GBT_SPEC.for_fold(0), TARGET, _segments(train), trials, hold_out=0)
 
 
+def tuned_training(spark, data_dir, n_trials: int = 20, trial_rounds: int = 500, max_rounds: int = 1000,
+                   min_splits: int = 0, out: str | None = None):
+    """Per meter and fold, a model with the meter's own best settings and important features.
+
+    Settings come from :func:`tune_segments` and features from
+    :func:`select_important`, which here keeps every feature with more than
+    ``min_splits`` splits: models that stop after a tree or two split only a few
+    times on a series' level, their best input. Weather is in local time. Below
+    ``out`` it stores the models, the mean error per meter and over meters, and a
+    forecast of every request (the mean of the history for meters without any).
+    """
+    root = out or dataset_path(spark, data_dir, "tuned_training")
+    trials = tune_segments(spark, data_dir, n_trials, max_rounds=trial_rounds)
+    best = {r.meter: r.params for r in trials.where("is_best").collect()}
+    important: dict = {}
+    for r in select_important(spark, data_dir, min_splits).collect():
+        important.setdefault(r.meter, set()).add(r.feature)
+    train, reqs = tuned_tables(spark, data_dir)
+    folds = {r.meter: sorted(r.folds) for r in train.groupBy("meter").agg(F.collect_set("fold").alias("folds")).collect()}
+    fits, rows = [], []
+    for meter in sorted(folds):
+        params = best.get(meter, json.dumps(asdict(M.GbtSettings()), sort_keys=True))
+        features = important.get(meter, set(M.feature_order(GBT_SPEC)))
+        spec = M.FeatureSpec(tuple(c for c in NUMERIC if c in features), tuple(c for c in CATEGORICAL if c in features), LEARNED)
+        settings = replace(M.GbtSettings(**json.loads(params)), max_rounds=max_rounds)
+        own = M.fit_fold_gbts(train, spec, TARGET, [meter], folds[meter], settings, parallelism=8)
+        fits += own
+        rows += [(meter, x.fold, params, sorted(features), x.n_train, x.n_valid, x.valid_rmse) for x in own]
+    manifest = M.save_models(fits, f"{root}/models", "tuned_trees")
+    store.store_table(spark.createDataFrame(manifest, M.MANIFEST_SCHEMA), f"{root}/manifest")
+    store.store_table(M.cv_summary(M.fits_table(spark, fits)), f"{root}/cv_summary")
+    usual = math.expm1(train.agg(F.avg(TARGET)).first()[0] or 0.0)
+    forecast = tables.requests(spark, data_dir).select("row_id").join(_scored_requests(fits, reqs), "row_id", "left")
+    files.write_forecast_csv(forecast.fillna(usual, ["meter_reading"]), f"{root}/forecast")
+    return spark.createDataFrame(rows, "meter int, fold int, params string, features array<string>, n_train bigint, "
+                                       "n_valid bigint, valid_rmse double")
+
+
 def fitted_fms(spark, data_dir, settings: M.FmSettings = M.FmSettings()):
     """Factorization-machine fold fits per meter, fitted once per application."""
     train, _ = training_tables(spark, data_dir)

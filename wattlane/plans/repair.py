@@ -128,17 +128,19 @@ def materialize(df: DataFrame, root: str) -> DataFrame:
     return store.read_table(df.sparkSession, root)
 
 
-def build_tables(spark: SparkSession, data_dir: str):
+def build_tables(spark: SparkSession, data_dir: str, local_time: bool = False):
     """(history features, request features): cleaned history with its log target, and requests.
 
     The repaired panel and the per-building statistics feed both tables, so
-    each is computed once and stored as a stage table first.
+    each is computed once and stored as a stage table first. With ``local_time``,
+    weather is first moved to the clock of its site's buildings.
     """
     readings = tables.readings(spark, data_dir)
     buildings = tables.buildings(spark, data_dir)
     root = dataset_path(spark, data_dir, "stages")
     stats = materialize(joins.target_stats(readings), f"{root}/target_stats")
-    panel = materialize(repair_weather(spark, data_dir), f"{root}/weather_panel")
+    reports = weather_jobs.align_clock(spark, data_dir) if local_time else weather_jobs.view(spark, data_dir)
+    panel = materialize(repaired_panel(reports), f"{root}/{'local_weather_panel' if local_time else 'weather_panel'}")
     view = series.series_view(readings)
     kept = quality.remove_flagged(quality.flag_bad_readings(view, buildings))
     hist = feature_rows(kept.withColumn("target", log1p_safe("meter_reading")), buildings, panel, stats)

@@ -1,7 +1,9 @@
 """Physical-plan checks: the properties that matter at scale, read from the executed plans."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from wattlane.operators import ranks
 from wattlane.plans import cleaning, features, forecasts, profiling, splits, weather
 
 
@@ -39,3 +41,22 @@ def test_projection_is_pruned_at_the_scan(spark, data_dir):
     df = profiling.cyclic_profile(spark, data_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<meter:int,timestamp:timestamp_ntz,meter_reading:double>" in plan
+
+
+def test_quantiles_of_one_large_group_are_not_joined_by_the_group(spark):
+    """Joined by the group, all its values would meet in one task."""
+    values = spark.range(1000).select(F.lit(0).alias("g"), F.col("id").alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for slice_rows in (100, 10_000):
+            assert "SortMergeJoin" not in _plan(ranks.value_positions(values, ["g"], "v", slice_rows))
+        quantiles = ranks.exact_quantiles(values, ["g"], "v", {"low": 0.25, "high": 0.5})
+        assert "SortMergeJoin" not in _plan(quantiles)
+        assert tuple(quantiles.first()) == (0, 1000, 249.75, 499.5)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_forecasts_are_not_sorted_with_their_paths(spark, data_dir):
+    sorts = [x for x in _plan(forecasts.prediction_ingest(spark, data_dir)).splitlines() if "Sort [row_id#" in x]
+    assert any("_pos#" in x for x in sorts) and not any("_file#" in x for x in sorts)

@@ -50,8 +50,11 @@ def ingest_predictions(raw: DataFrame, template: DataFrame, models=MODELS):
     ``(valid, quarantine)``; together they hold every input row once.
     """
     known_ids = template.select("row_id", F.lit(True).alias("_in_template"))
-    j = raw.join(known_ids, "row_id", "left")
-    w = Window.partitionBy("row_id").orderBy("model", "_file", "_pos")
+    # Paths are long and would be sorted with every row, so each file gets a number in their order.
+    paths = raw.select("_file").distinct().withColumn("_file_no", F.row_number().over(Window.orderBy("_file")))
+    numbered = raw.join(F.broadcast(paths), "_file", "left").drop("_file")
+    j = numbered.join(known_ids, "row_id", "left")
+    w = Window.partitionBy("row_id").orderBy("model", "_file_no", "_pos")
     j = j.withColumn("_repeat", F.coalesce(F.lag("model").over(w) == F.col("model"), F.lit(False)))
     reason = (F.when(~F.col("model").isin(*models) | F.col("model").isNull(), F.lit("unknown model"))
               .when(F.col("_in_template").isNull(), F.lit("unknown row_id"))

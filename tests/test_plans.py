@@ -1,10 +1,13 @@
 """Physical-plan checks: the properties that matter at scale, read from the executed plans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from wattlane.operators import ranks
+from wattlane.operators import ranks, series
 from wattlane.plans import cleaning, features, forecasts, profiling, splits, weather
+from wattlane.sources import tables
 
 
 def _plan(df) -> str:
@@ -60,3 +63,15 @@ def test_quantiles_of_one_large_group_are_not_joined_by_the_group(spark):
 def test_forecasts_are_not_sorted_with_their_paths(spark, data_dir):
     sorts = [x for x in _plan(forecasts.prediction_ingest(spark, data_dir)).splitlines() if "Sort [row_id#" in x]
     assert any("_pos#" in x for x in sorts) and not any("_file#" in x for x in sorts)
+
+
+# The step that deals out each job's rows: by hour, by series, or by the buckets of a fold order.
+@pytest.mark.parametrize("job, step", [
+    (splits.stratified_folds, "building_id, meter"),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_tasks_grow_with_the_readings(spark, data_dir, monkeypatch, job, step):
+    """Otherwise each task holds a larger part of a larger table in memory."""
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 5000)
+    assert series.task_count(tables.readings(spark, data_dir)) > 8
+    dealt = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", _plan(job(spark, data_dir)))
+    assert any(re.sub(r"#\d+L?", "", keys) == step and int(tasks) > 8 for keys, tasks in dealt)

@@ -26,7 +26,7 @@ def reliable_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Long zero runs stay: a seasonal shutdown is how the building is used.
     """
-    view = series.series_view(tables.readings(spark, data_dir))
+    view = series.series_view(tables.readings(spark, data_dir), by_series=True)
     flagged = quality.flag_bad_readings(view, tables.buildings(spark, data_dir))
     wrong = F.col("forbidden_zero") | F.col("bad_period") | F.col("spike")
     return flagged.where(~wrong & F.col("meter_reading").isNotNull()).select(*SERIES, "timestamp", "meter_reading")

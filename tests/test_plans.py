@@ -68,6 +68,7 @@ def test_forecasts_are_not_sorted_with_their_paths(spark, data_dir):
 # The step that deals out each job's rows: by hour, by series, or by the buckets of a fold order.
 @pytest.mark.parametrize("job, step", [
     (splits.stratified_folds, "building_id, meter"),
+    (cleaning.bad_rows, "building_id, meter"),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_tasks_grow_with_the_readings(spark, data_dir, monkeypatch, job, step):
     """Otherwise each task holds a larger part of a larger table in memory."""

@@ -72,6 +72,7 @@ def test_forecasts_are_not_sorted_with_their_paths(spark, data_dir):
     (splits.contiguous_folds, "meter, timestamp, _bucket"),
     (cleaning.remove_outliers, "building_id, meter"),
     (cleaning.dedupe_keys, "building_id, meter, timestamp"),
+    (splits.ordered_head, "building_id, meter, timestamp"),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_tasks_grow_with_the_readings(spark, data_dir, monkeypatch, job, step):
     """Otherwise each task holds a larger part of a larger table in memory."""

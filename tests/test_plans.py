@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattlane.operators import ranks, series
-from wattlane.plans import cleaning, features, forecasts, profiling, splits, weather
+from wattlane.plans import cleaning, features, forecasts, profiling, sequences, splits, weather
 from wattlane.sources import tables
 
 
@@ -73,6 +73,7 @@ def test_forecasts_are_not_sorted_with_their_paths(spark, data_dir):
     (cleaning.remove_outliers, "building_id, meter"),
     (cleaning.dedupe_keys, "building_id, meter, timestamp"),
     (splits.ordered_head, "building_id, meter, timestamp"),
+    (sequences.pack_sequences, "building_id, meter, timestamp"),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_tasks_grow_with_the_readings(spark, data_dir, monkeypatch, job, step):
     """Otherwise each task holds a larger part of a larger table in memory."""

@@ -75,6 +75,7 @@ def test_forecasts_are_not_sorted_with_their_paths(spark, data_dir):
     (splits.ordered_head, "building_id, meter, timestamp"),
     (sequences.pack_sequences, "building_id, meter, timestamp"),
     (cleaning.flag_spikes, "building_id, meter"),
+    (sequences.unpack_sequences, "building_id, meter, timestamp"),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_tasks_grow_with_the_readings(spark, data_dir, monkeypatch, job, step):
     """Otherwise each task holds a larger part of a larger table in memory."""

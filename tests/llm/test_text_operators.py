@@ -290,3 +290,10 @@ def test_pairs_that_meet_in_several_buckets_are_compared_once():
         ids[own], roots[own], sizes[own], firsts[own], bucket, words[:, own], len(own), 0.75)))}
         for bucket, own in ((3, [0, 1]), (5, [0, 1, 2]), (7, [1, 2]))}
     assert found == {3: {(1, 2)}, 5: {(1, 3), (2, 3)}, 7: set()}
+
+
+def test_buckets_with_the_same_texts_are_kept_once(spark):
+    rows = [(5, 1), (5, 2), (6, 1), (6, 2), (7, 1), (7, 3), (8, 1), (8, 2), (8, 3), (9, 3)]
+    members = similarity.shared_buckets(spark.createDataFrame(rows, "bucket bigint, text_id bigint"))
+    got = sorted((r.bucket, r.text_id, r._n) for r in members.select("bucket", "text_id", "_n").collect())
+    assert got == [(5, 1, 2), (5, 2, 2), (7, 1, 2), (7, 3, 2), (8, 1, 3), (8, 2, 3), (8, 3, 3)]

@@ -299,10 +299,17 @@ def links_between_groups(split: DataFrame, sets: DataFrame, similarity: float) -
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """``members`` (bucket, text_id) of buckets with several texts, and their number ``_n``."""
+    """``members`` (bucket, text_id) of buckets with several texts, and their number ``_n``.
+
+    Texts with a passage in common meet in one bucket for each of its parts. Of
+    buckets with the same texts only one stays.
+    """
     members = cut_lineage(members)
-    met = members.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1")
-    return cut_lineage(members.join(met, "bucket"))
+    other = F.shiftrightunsigned(F.xxhash64(F.lit(1), "text_id"), 32)
+    met = members.groupBy("bucket").agg(
+        F.count("*").alias("_n"), F.bit_xor(F.xxhash64("text_id")).alias("_texts"), F.sum(other).alias("_others")).where("_n > 1")
+    kept = met.groupBy("_n", "_texts", "_others").agg(F.min("bucket").alias("bucket"))
+    return cut_lineage(members.join(kept.select("bucket", "_n"), "bucket"))
 
 
 def similar_links(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

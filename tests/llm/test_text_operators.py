@@ -297,3 +297,16 @@ def test_buckets_with_the_same_texts_are_kept_once(spark):
     members = similarity.shared_buckets(spark.createDataFrame(rows, "bucket bigint, text_id bigint"))
     got = sorted((r.bucket, r.text_id, r._n) for r in members.select("bucket", "text_id", "_n").collect())
     assert got == [(5, 1, 2), (5, 2, 2), (7, 1, 2), (7, 3, 2), (8, 1, 3), (8, 2, 3), (8, 3, 3)]
+
+
+def test_fingerprints_stay_in_place_when_groups_are_looked_up(spark, tmp_path):
+    rows = [(1, prose(12, 90)), (2, prose(12, 90)), (3, prose(13, 90))]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = fingerprints.fingerprinted_documents(spark, str(tmp_path))
+        assert "hashpartitioning(text_id" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id: r.group_id for r in got.collect()} == {1: 1, 2: 1, 3: 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

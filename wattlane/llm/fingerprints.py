@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlane.llm.groups import groups_of, text_sets
-from wattlane.llm.similarity import links_in_buckets, shared_buckets
+from wattlane.llm.similarity import BROADCAST_ROWS, links_in_buckets, shared_buckets
 from wattlane.llm.words import TextSlice, find_words, mix, shingle_hashes, text_slices
 from wattlane.session import cut_lineage
 
@@ -148,5 +148,9 @@ def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = rows.select("doc_id", "text_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "edited", "fingerprint",
                            "next_fingerprint").mapInArrow(compare, schema)
     text_of = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
-    groups = near_duplicate_groups(texts).groupBy("text_id").agg(F.min("group_id").alias("group_id"))
-    return compared.withColumns(text_of).join(groups, "text_id").drop("text_id")
+    # Most documents are alone in their group: only the others are looked up.
+    grouped = cut_lineage(near_duplicate_groups(texts).where("group_id is distinct from doc_id")
+                          .groupBy("text_id").agg(F.min("group_id").alias("group_id")))
+    grouped = F.broadcast(grouped) if grouped.count() <= BROADCAST_ROWS else grouped
+    found = compared.join(grouped, "text_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
+    return found.withColumns(text_of).drop("text_id")
